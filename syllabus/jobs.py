@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import cleaning
 from .plans import courses as course_reports
-from .plans import dashboard, instructors as instructor_reports, topics
+from .plans import dashboard, distribution, duplicates, quality, topics, trends
+from .plans import instructors as instructor_reports
 from .sources.tables import read_instructors, read_keywords, read_listings
 
 
@@ -289,3 +290,73 @@ def review_summary(spark, data_dir):
 
 def update_status_summary(spark, data_dir):
     return dashboard.update_status_summary(*_ci(spark, data_dir))
+
+
+# Trends, distributions and models.
+def cumulative_courses_by_year(spark, data_dir):
+    return trends.cumulative_courses_by_year(_courses(spark, data_dir))
+
+
+def monthly_rating_moving_average(spark, data_dir):
+    return trends.monthly_rating_moving_average(_courses(spark, data_dir))
+
+
+def update_lag_by_year(spark, data_dir):
+    return trends.update_lag_by_year(_courses(spark, data_dir))
+
+
+def course_volume_forecast(spark, data_dir):
+    return trends.course_volume_forecast(_courses(spark, data_dir))
+
+
+def rating_median_by_year(spark, data_dir):
+    return distribution.rating_median_by_year(_courses(spark, data_dir))
+
+
+def review_concentration(spark, data_dir):
+    return distribution.review_concentration(_courses(spark, data_dir))
+
+
+def engagement_deciles(spark, data_dir):
+    return distribution.engagement_deciles(_courses(spark, data_dir))
+
+
+def stratified_course_sample(spark, data_dir):
+    return distribution.stratified_course_sample(_courses(spark, data_dir))
+
+
+def approx_distinct_instructors_by_year(spark, data_dir):
+    return distribution.approx_distinct_instructors_by_year(_courses(spark, data_dir))
+
+
+def rating_regression(spark, data_dir):
+    return distribution.rating_regression(_courses(spark, data_dir))
+
+
+def course_segments(spark, data_dir):
+    return distribution.course_segments(_courses(spark, data_dir))
+
+
+def approx_title_word_heavy_hitters(spark, data_dir):
+    return course_reports.approx_title_word_heavy_hitters(_courses(spark, data_dir))
+
+
+# Raw-data quality and duplicates.
+def data_quality_summary(spark, data_dir):
+    return quality.data_quality_summary(read_listings(spark, data_dir))
+
+
+def listing_revisions(spark, data_dir):
+    return quality.listing_revisions(read_listings(spark, data_dir))
+
+
+def duplicate_titles(spark, data_dir):
+    return duplicates.duplicate_titles(_courses(spark, data_dir))
+
+
+def near_duplicate_titles(spark, data_dir):
+    return duplicates.near_duplicate_titles(_courses(spark, data_dir))
+
+
+def title_duplicate_clusters(spark, data_dir):
+    return duplicates.title_duplicate_clusters(_courses(spark, data_dir))

@@ -188,3 +188,21 @@ UPDATE_AGE_PROFILE_SQL = CLEAN_TABLES_SQL + """
 SELECT CAST(floor((DATE '2024-01-01' - last_update_date) / 365) AS INTEGER) AS years_since_update, count(*) AS course_count
 FROM C GROUP BY 1
 """
+
+
+def approx_title_word_heavy_hitters(courses: DataFrame, min_share: float = 0.005, capacity: int = 2000) -> DataFrame:
+    """Title words holding at least ``min_share`` of all kept tokens, in one pass.
+
+    A mergeable Misra-Gries summary with ``capacity`` counters per task
+    undercounts each word by at most total / (capacity + 1). Every word whose
+    true count reaches ``min_share`` of the total is reported; reported
+    counts add back half of that error bound.
+    """
+    from ..operators.sketches import heavy_hitters
+
+    summary = heavy_hitters(title_words(courses), capacity)
+    err = F.col("total") / (capacity + 1)
+    return summary.where(F.col("approx_count") >= F.col("total") * min_share - err).select(
+        F.col("item").alias("word"),
+        (F.col("approx_count") + F.floor(err / 2)).cast("long").alias("approx_count"),
+    )
