@@ -7,11 +7,18 @@ and only on titles that contain non-ASCII characters.
 """
 
 import unicodedata
+import sys
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pyspark import cloudpickle
+
+# Python code of this module runs inside executors; ship it with the task
+# so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # White space as Python's str.isspace() defines it, written as a regular
 # expression character class that Java and RE2 both accept.
 WHITESPACE_CLASS = (

@@ -9,10 +9,15 @@ the report as a DataFrame without collecting it.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from . import schemas
 from .operators import cleaning
 from .plans import courses as course_reports
 from .plans import dashboard, distribution, duplicates, quality, topics, trends
 from .plans import instructors as instructor_reports
+from .plans import refresh
+from .sources import catalog
+from .streaming import catalogue as catalogue_stream
+from .streaming import incremental, scrapes
 from .sources.tables import read_instructors, read_keywords, read_listings
 
 
@@ -360,3 +365,71 @@ def near_duplicate_titles(spark, data_dir):
 
 def title_duplicate_clusters(spark, data_dir):
     return duplicates.title_duplicate_clusters(_courses(spark, data_dir))
+
+
+# Jobs that store tables, views and report folders. Outputs go to the
+# ``course_catalogue`` database and, for exported reports, to a folder in the
+# session's warehouse; both are replaced on every run.
+def ingest_course_listings(spark, data_dir):
+    return refresh.ingest_listings(spark, data_dir)
+
+
+def ingest_instructor_profiles(spark, data_dir):
+    return refresh.ingest_instructors(spark, data_dir)
+
+
+def clean_courses(spark, data_dir):
+    return refresh.store_clean_courses(read_listings(spark, data_dir, verify=True))
+
+
+def clean_instructors(spark, data_dir):
+    return refresh.store_clean_instructors(read_instructors(spark, data_dir, verify=True))
+
+
+def validate_course_listings(spark, data_dir):
+    listings = read_listings(spark, data_dir, verify=True)
+    return refresh.quarantine_listings(listings, read_instructors(spark, data_dir, verify=True))
+
+
+def keyword_table(spark, data_dir):
+    return refresh.recreate_keywords(spark, data_dir)
+
+
+def publish_views(spark, data_dir):
+    refresh.build_clean_tables(spark, data_dir)
+    return refresh.publish(spark)
+
+
+def export_reports(spark, data_dir):
+    refresh.build_clean_tables(spark, data_dir)
+    return refresh.export(spark, refresh.default_export_dir(spark))
+
+
+def write_clustered_courses(spark, data_dir):
+    stored = catalog.write_clustered(_courses(spark, data_dir))
+    return stored.select(*schemas.COURSE_COLUMNS, "created_year")
+
+
+def catalogue_refresh(spark, data_dir):
+    return refresh.catalogue_refresh(spark, data_dir)
+
+
+# Streaming and incremental loads.
+def streaming_course_ingest(spark, data_dir):
+    return catalogue_stream.streaming_course_ingest(spark, data_dir)
+
+
+def streaming_keyword_counts(spark, data_dir):
+    return catalogue_stream.streaming_keyword_counts(spark, data_dir)
+
+
+def streaming_instructor_revenue(spark, data_dir):
+    return catalogue_stream.streaming_instructor_revenue(spark, data_dir)
+
+
+def streaming_scrape_counts(spark, data_dir):
+    return scrapes.streaming_scrape_counts(spark, data_dir)
+
+
+def incremental_course_load(spark, data_dir):
+    return incremental.incremental_course_load(spark, data_dir)

@@ -120,7 +120,7 @@ def listing_rule_checks(listings: DataFrame, instructors: DataFrame) -> DataFram
     reasons = F.array_compact(
         F.array(*[F.when(F.coalesce(checks[code], F.lit(False)), F.lit(code)) for code in RULES])
     )
-    return joined.drop("_known_id").withColumn("reasons", reasons)
+    return joined.withColumn("reasons", reasons).drop("_known_id")
 
 
 def validate_listings(listings: DataFrame, instructors: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -177,3 +177,46 @@ SELECT course_id, load_seq, scraped_at, kept_load_seq FROM (
     FROM course_listings
 ) WHERE _rn > 1
 """
+
+RAW_LISTINGS_SQL = "SELECT * FROM course_listings"
+RAW_INSTRUCTORS_SQL = "SELECT * FROM instructor_profiles"
+KEYWORD_TABLE_SQL = "SELECT keyword FROM topic_keywords"
+NORMALIZE_RATING_SQL = rf"""
+SELECT load_seq, course_id, rating_text,
+    CASE WHEN regexp_full_match(t, '[0-9]+(\.[0-9]+)?') THEN TRY_CAST(t AS DOUBLE) END AS rating
+FROM (SELECT DISTINCT load_seq, course_id, rating AS rating_text,
+          regexp_replace(rating, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g') AS t FROM course_listings)
+"""
+PARSE_DURATION_SQL = r"""
+SELECT load_seq, course_id, duration,
+    CASE WHEN strpos(lower(duration), 'hour') > 0 AND regexp_full_match(tok, '[0-9]+(\.[0-9]+)?') THEN TRY_CAST(tok AS DOUBLE) END AS duration_hours,
+    CASE WHEN strpos(lower(duration), 'question') > 0 AND regexp_full_match(tok, '[0-9]+') THEN TRY_CAST(tok AS INTEGER) END AS duration_questions
+FROM (SELECT DISTINCT load_seq, course_id, duration,
+          CASE WHEN strpos(duration, ' ') > 0 THEN split_part(duration, ' ', 1) END AS tok FROM course_listings)
+"""
+VALIDATE_COURSE_LISTINGS_SQL = rf"""
+WITH P AS (
+    SELECT DISTINCT load_seq, course_id, courses_title, rating, duration, created_date, last_update_date, instructors_id,
+        regexp_replace(rating, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g') AS rt,
+        CASE WHEN strpos(duration, ' ') > 0 THEN split_part(duration, ' ', 1) END AS tok
+    FROM course_listings
+), Q AS (
+    SELECT *, CASE WHEN regexp_full_match(rt, '[0-9]+(\.[0-9]+)?') THEN TRY_CAST(rt AS DOUBLE) END AS r,
+        CASE WHEN strpos(lower(duration), 'hour') > 0 AND regexp_full_match(tok, '[0-9]+(\.[0-9]+)?') THEN 1 END AS h,
+        CASE WHEN strpos(lower(duration), 'question') > 0 AND regexp_full_match(tok, '[0-9]+') THEN 1 END AS q
+    FROM P
+), R AS (
+    SELECT load_seq, course_id, list_filter([
+        CASE WHEN last_update_date < created_date THEN 'dates_inverted' END,
+        CASE WHEN duration IS NULL OR regexp_full_match(duration, '{WHITESPACE_CLASS}*')
+              OR ((strpos(lower(duration), 'hour') > 0 OR strpos(lower(duration), 'question') > 0) AND h IS NULL AND q IS NULL)
+             THEN 'duration_invalid' END,
+        CASE WHEN instructors_id IS NULL THEN 'instructor_missing' END,
+        CASE WHEN instructors_id IS NOT NULL AND instructors_id NOT IN (SELECT instructor_id FROM instructor_profiles) THEN 'instructor_unknown' END,
+        CASE WHEN rating IS NOT NULL AND r IS NULL THEN 'rating_invalid' END,
+        CASE WHEN r > 5 THEN 'rating_out_of_range' END,
+        CASE WHEN courses_title IS NULL OR regexp_full_match(courses_title, '{WHITESPACE_CLASS}*') THEN 'title_missing' END
+    ], lambda x: x IS NOT NULL) AS reasons FROM Q
+)
+SELECT * FROM R WHERE len(reasons) > 0
+"""

@@ -10,11 +10,18 @@ the number of tasks.
 """
 
 from collections.abc import Iterator
+import sys
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark import cloudpickle
+
+# Python code of this module runs inside executors; ship it with the task
+# so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SUMMARY_SCHEMA = "item string, approx_count long, seen long"
 
 

@@ -206,3 +206,6 @@ def approx_title_word_heavy_hitters(courses: DataFrame, min_share: float = 0.005
         F.col("item").alias("word"),
         (F.col("approx_count") + F.floor(err / 2)).cast("long").alias("approx_count"),
     )
+
+
+CLUSTERED_COURSES_SQL = CLEAN_TABLES_SQL + "SELECT *, CAST(year(created_date) AS INTEGER) AS created_year FROM C"
