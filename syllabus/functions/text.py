@@ -11,6 +11,7 @@ import sys
 
 import pandas as pd
 from pyspark.sql import Column
+from pyspark.sql.types import StringType
 from pyspark.sql import functions as F
 
 from pyspark import cloudpickle
@@ -75,19 +76,33 @@ def normalize_title_py(text):
     return " ".join(t.split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfkc_normalize_titles(titles: pd.Series) -> pd.Series:
     return titles.map(normalize_title_py)
 
 
-def normalize_title(c) -> Column:
-    """NFKC form, lower-cased, trimmed, inner white space runs collapsed.
+def normalize_title_ascii(c) -> Column:
+    """``normalize_title`` for ASCII text, in JVM expressions."""
+    return F.trim(F.regexp_replace(F.lower(col_of(c)), rf"{WHITESPACE_CLASS}+", " "))
 
-    ASCII titles are normalised with JVM expressions; the pandas UDF sees only
-    titles holding other characters, since NFKC leaves ASCII unchanged.
+
+def is_ascii(c) -> Column:
+    return col_of(c).rlike(r"^[\x00-\x7f]*\z")
+
+
+def normalize_title_any(c) -> Column:
+    """``normalize_title`` for any text, through the pandas UDF."""
+    return _nfkc_normalize_titles(col_of(c))
+
+
+def with_normalized_title(df, title_col: str, out_col: str):
+    """``df`` plus ``out_col``: NFKC form, lower-cased, trimmed, white space collapsed.
+
+    NFKC leaves ASCII unchanged, so ASCII titles (nearly all) are normalised
+    with JVM expressions and only the other titles go through the pandas UDF;
+    the two disjoint branches are unioned.
     """
-    c = col_of(c)
-    ascii_form = F.trim(F.regexp_replace(F.lower(c), rf"{WHITESPACE_CLASS}+", " "))
-    return F.when(c.rlike(r"^[\x00-\x7f]*\z"), ascii_form).otherwise(
-        _nfkc_normalize_titles(c)
-    )
+    t = F.col(title_col)
+    plain = df.where(is_ascii(t)).withColumn(out_col, normalize_title_ascii(t))
+    other = df.where(~is_ascii(t)).withColumn(out_col, normalize_title_any(t))
+    return plain.unionByName(other)

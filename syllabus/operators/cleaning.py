@@ -16,13 +16,13 @@ from ..functions.parsing import parse_duration_hours, parse_duration_questions,
 from ..functions.text import WHITESPACE_CLASS, is_blank, simple_lower
 from ..schemas import COURSE_COLUMNS
 
-# Order that decides which delivery of a course is "first".
-FIRST_DELIVERY = [F.col("load_seq").asc()]
+# Column whose ascending order decides which delivery of a course is "first".
+FIRST_DELIVERY = ("load_seq",)
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     """Keep one row per key: the first under ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() if isinstance(c, str) else c for c in order])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

@@ -21,15 +21,16 @@ checkpointed each round so the plan does not grow with the iterations.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import normalize_title
+from ..functions.text import with_normalized_title
 from ..session import checkpoint_root
 
 
 def normalized_titles(courses: DataFrame) -> DataFrame:
     """(course_id, normalized_title) for titles that are not empty once normalised."""
+    titled = courses.where(F.col("courses_title").isNotNull()).select("course_id", "courses_title")
     return (
-        courses.where(F.col("courses_title").isNotNull())
-        .select("course_id", normalize_title("courses_title").alias("normalized_title"))
+        with_normalized_title(titled, "courses_title", "normalized_title")
+        .select("course_id", "normalized_title")
         .where(F.col("normalized_title") != "")
     )
 
@@ -54,7 +55,9 @@ def _word_sets(titles: DataFrame) -> DataFrame:
 
 def near_duplicate_titles(courses: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs (title_a < title_b) of normalised titles with word-set Jaccard >= threshold."""
-    sets = _word_sets(normalized_titles(courses)).withColumn("size", F.size("words"))
+    checkpoint_root(courses.sparkSession)
+    # The word sets feed four branches below; store them once.
+    sets = _word_sets(normalized_titles(courses)).withColumn("size", F.size("words")).checkpoint(eager=True)
     exploded = sets.select("title", "size", F.explode("words").alias("word"))
     freq = exploded.groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
     # Rank each title's words by (global frequency, word): a total order shared by all titles.
@@ -98,32 +101,44 @@ def near_duplicate_titles(courses: DataFrame, threshold: float = 0.8) -> DataFra
     return pairs.where(F.col("jaccard") >= threshold)
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 200) -> DataFrame:
     """(node, label) where label is the smallest node of its component.
 
-    Minimum-label propagation: every round each node takes the smallest
-    label among itself and its neighbours. It stops when no label changes;
-    labels are checkpointed every round to cut the lineage.
+    Each round hooks every node to the smallest label among itself and its
+    neighbours, then jumps each node to its label's label (pointer jumping),
+    which shortens label chains geometrically instead of by one edge per
+    round. Labels only ever decrease and always name a node of the same
+    component, so the fixed point gives every node its component's minimum.
+    Labels are checkpointed each round, which cuts the lineage and makes a
+    lost executor cost at most one round.
     """
     checkpoint_root(edges.sparkSession)
     und = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
         edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))
     )
+    und = und.checkpoint(eager=True)
     labels = und.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("label")).withColumnRenamed("u", "node")
     labels = labels.checkpoint(eager=True)
     for _ in range(max_rounds):
-        proposed = (
-            und.join(labels.withColumnRenamed("node", "v").withColumnRenamed("label", "_lv"), "v")
+        neighbour_min = (
+            und.join(labels.select(F.col("node").alias("v"), F.col("label").alias("_lv")), "v")
             .groupBy("u")
-            .agg(F.min("_lv").alias("_best"))
+            .agg(F.min("_lv").alias("_hook"))
             .withColumnRenamed("u", "node")
         )
-        updated = labels.join(proposed, "node", "left").select(
-            "node", F.least("label", F.coalesce("_best", "label")).alias("label"), (F.col("_best") < F.col("label")).alias("_moved")
+        hooked = labels.join(neighbour_min, "node", "left").select(
+            "node", "label", F.least("label", F.coalesce("_hook", "label")).alias("_new")
         )
-        updated = updated.checkpoint(eager=True)
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
+        jumped = hooked.join(
+            labels.select(F.col("node").alias("_new"), F.col("label").alias("_via")), "_new", "left"
+        ).select(
+            "node",
+            F.least("_new", F.coalesce("_via", "_new")).alias("label"),
+            (F.least("_new", F.coalesce("_via", "_new")) < F.col("label")).alias("_moved"),
+        )
+        jumped = jumped.checkpoint(eager=True)
+        moved = jumped.where(F.col("_moved")).limit(1).count()
+        labels = jumped.drop("_moved")
         if moved == 0:
             break
     return labels
