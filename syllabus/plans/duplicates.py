@@ -10,12 +10,14 @@ ordered by ascending global frequency, and two sets with Jaccard >= t must
 share a word among the first |s| - ceil(t * |s|) + 1 words of each. Titles
 are therefore joined only on their rare prefix words, candidates are
 limited further by the size filter t * |a| <= |b| <= |a| / t, and every
-candidate is verified exactly, so no pair is missed and no all-pairs
-comparison is made.
+candidate is verified exactly inside the same join, so no pair is missed and
+no all-pairs comparison is made. A prefix word shared by very many titles is
+a skewed join key; adaptive execution splits such partitions.
 
 Clusters are connected components of the near-duplicate graph, found by
-iterated minimum-label propagation over the edge list; the labels are
-checkpointed each round so the plan does not grow with the iterations.
+alternating large-star and small-star contraction steps over the edge list;
+the edges are checkpointed each round so the plan does not grow with the
+iterations.
 """
 
 from pyspark.sql import DataFrame
@@ -56,92 +58,127 @@ def _word_sets(titles: DataFrame) -> DataFrame:
 def near_duplicate_titles(courses: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs (title_a < title_b) of normalised titles with word-set Jaccard >= threshold."""
     checkpoint_root(courses.sparkSession)
-    # The word sets feed four branches below; store them once.
+    # The word sets feed two branches below; store them once.
     sets = _word_sets(normalized_titles(courses)).withColumn("size", F.size("words")).checkpoint(eager=True)
     exploded = sets.select("title", "size", F.explode("words").alias("word"))
     freq = exploded.groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
     # Rank each title's words by (global frequency, word): a total order shared by all titles.
-    ordered = (
+    ranked = (
         exploded.join(freq, "word")
         .groupBy("title", "size")
-        .agg(F.array_sort(F.collect_list(F.struct("freq", "word"))).alias("_ranked"))
+        .agg(F.array_sort(F.collect_list(F.struct("freq", "word"))).alias("ranked"))
     )
     # A slightly longer prefix and a slightly looser size filter are always
     # safe; the margin absorbs rounding in size * threshold.
     slack = 1e-9
     prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold) - slack).cast("int") + 1
-    prefixes = ordered.select(
-        "title", "size", F.explode(F.slice("_ranked", 1, prefix_len)).alias("_w")
-    ).select("title", "size", F.col("_w.word").alias("word"))
+    prefixes = ranked.select(
+        "title",
+        "size",
+        F.transform("ranked", lambda x: x["word"]).alias("words"),
+    ).select("*", F.slice("words", 1, prefix_len).alias("prefix"))
+    prefixes = prefixes.select("*", F.posexplode("prefix").alias("pos", "word"))
     a = prefixes.alias("a")
     b = prefixes.alias("b")
-    candidates = (
-        a.join(
-            b,
-            (F.col("a.word") == F.col("b.word"))
-            & (F.col("a.title") < F.col("b.title"))
-            & (F.col("b.size") >= F.col("a.size") * threshold - slack)
-            & (F.col("a.size") >= F.col("b.size") * threshold - slack),
-        )
-        .select(F.col("a.title").alias("title_a"), F.col("b.title").alias("title_b"))
+    # The shared word w sits at 0-based positions a.pos and b.pos. Keeping a
+    # candidate only when w is the first word the two prefixes share makes
+    # every pair appear once; then every other shared word comes after w in
+    # both titles, which bounds the overlap (positional filter) and lets the
+    # exact overlap be counted on the words after w alone.
+    after_a = F.slice("a.words", F.col("a.pos") + 2, F.col("a.size"))
+    after_b = F.slice("b.words", F.col("b.pos") + 2, F.col("b.size"))
+    overlap = F.size(F.array_intersect(after_a, after_b)) + 1
+    jaccard = overlap.cast("double") / (F.col("a.size") + F.col("b.size") - overlap)
+    max_overlap = F.least(F.col("a.size") - F.col("a.pos"), F.col("b.size") - F.col("b.pos"))
+    first_shared = (
+        (F.col("a.pos") == 0)
+        | (F.col("b.pos") == 0)
+        | ~F.arrays_overlap(F.slice("a.prefix", 1, F.col("a.pos")), F.slice("b.prefix", 1, F.col("b.pos")))
+    )
+    # Conditions are ordered cheapest first; each is evaluated only when the
+    # ones before it hold.
+    pairs = a.join(
+        b,
+        (F.col("a.word") == F.col("b.word"))
+        & (F.col("a.title") < F.col("b.title"))
+        & (F.col("b.size") >= F.col("a.size") * threshold - slack)
+        & (F.col("a.size") >= F.col("b.size") * threshold - slack)
+        & (max_overlap >= (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - slack)
+        & first_shared
+        & (jaccard >= threshold),
+    )
+    return pairs.select(
+        F.col("a.title").alias("title_a"),
+        F.col("b.title").alias("title_b"),
+        jaccard.alias("jaccard"),
+    )
+
+
+def _both_directions(edges: DataFrame) -> DataFrame:
+    """(u, v) for every edge {a, b}, once in each direction."""
+    return (
+        edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
+        .unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+        .distinct()
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of u to the smallest node around u."""
+    und = _both_directions(edges)
+    smallest = und.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (
+        und.where(F.col("v") > F.col("u"))
+        .join(smallest, "u")
+        .select(F.col("v").alias("a"), F.col("m").alias("b"))
         .distinct()
     )
-    words = sets.select("title", "words")
-    pairs = (
-        candidates.join(words.withColumnRenamed("title", "title_a").withColumnRenamed("words", "wa"), "title_a")
-        .join(words.withColumnRenamed("title", "title_b").withColumnRenamed("words", "wb"), "title_b")
-        .select(
-            "title_a",
-            "title_b",
-            (
-                F.size(F.array_intersect("wa", "wb")).cast("double") / F.size(F.array_union("wa", "wb"))
-            ).alias("jaccard"),
-        )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link u and its smaller neighbours to the smallest of them."""
+    lower = _both_directions(edges).where(F.col("v") < F.col("u"))
+    smallest = lower.groupBy("u").agg(F.min("v").alias("m"))
+    linked = (
+        lower.join(smallest, "u")
+        .where(F.col("v") != F.col("m"))
+        .select(F.col("v").alias("a"), F.col("m").alias("b"))
     )
-    return pairs.where(F.col("jaccard") >= threshold)
+    own = smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    return linked.unionByName(own).distinct()
+
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge (a, b) joins a leaf a to its one centre b."""
+    leaves = edges.groupBy("a").agg(F.count(F.lit(1)).alias("centres"))
+    several_centres = leaves.where(F.col("centres") > 1).select("a")
+    centre_is_leaf = edges.select(F.col("b").alias("a")).join(leaves.select("a"), "a", "left_semi")
+    return several_centres.unionByName(centre_is_leaf).limit(1).count() == 0
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 200) -> DataFrame:
+
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """(node, label) where label is the smallest node of its component.
 
-    Each round hooks every node to the smallest label among itself and its
-    neighbours, then jumps each node to its label's label (pointer jumping),
-    which shortens label chains geometrically instead of by one edge per
-    round. Labels only ever decrease and always name a node of the same
-    component, so the fixed point gives every node its component's minimum.
-    Labels are checkpointed each round, which cuts the lineage and makes a
-    lost executor cost at most one round.
+    Alternates the large-star and small-star steps of Kiveris et al. (2014),
+    which contract every component into a star around its smallest node in
+    O(log^2 n) rounds; the edge list shrinks as the components contract, and
+    every step is a grouped minimum plus a join, so a node with very many
+    neighbours is aggregated map-side and never gathered into one task. The
+    edges are checkpointed after each round, which cuts the lineage and makes
+    a lost executor cost at most one round. A star forest is a fixed point of
+    both steps, so the loop ends exactly when the components are found.
     """
     checkpoint_root(edges.sparkSession)
-    und = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
-        edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))
+    current = (
+        edges.where(F.col(src) != F.col(dst))
+        .select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
+        .distinct()
+        .checkpoint(eager=True)
     )
-    und = und.checkpoint(eager=True)
-    labels = und.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("label")).withColumnRenamed("u", "node")
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        neighbour_min = (
-            und.join(labels.select(F.col("node").alias("v"), F.col("label").alias("_lv")), "v")
-            .groupBy("u")
-            .agg(F.min("_lv").alias("_hook"))
-            .withColumnRenamed("u", "node")
-        )
-        hooked = labels.join(neighbour_min, "node", "left").select(
-            "node", "label", F.least("label", F.coalesce("_hook", "label")).alias("_new")
-        )
-        jumped = hooked.join(
-            labels.select(F.col("node").alias("_new"), F.col("label").alias("_via")), "_new", "left"
-        ).select(
-            "node",
-            F.least("_new", F.coalesce("_via", "_new")).alias("label"),
-            (F.least("_new", F.coalesce("_via", "_new")) < F.col("label")).alias("_moved"),
-        )
-        jumped = jumped.checkpoint(eager=True)
-        moved = jumped.where(F.col("_moved")).limit(1).count()
-        labels = jumped.drop("_moved")
-        if moved == 0:
-            break
-    return labels
+    while not _is_star_forest(current):
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+    centres = current.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("label"))
+    return current.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(centres)
 
 
 def title_duplicate_clusters(courses: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -92,3 +92,18 @@ def test_components_of_a_long_chain(spark):
     labels = {r.node: r.label for r in duplicates.connected_components(edges, "a", "b").collect()}
     assert {labels[f"n{i:03d}"] for i in range(41)} == {"n000"}
     assert labels["y"] == "x"
+
+
+def test_components_of_random_graphs(spark):
+    import random
+
+    rng = random.Random(7)
+    for nodes, edge_count in [(60, 40), (120, 150), (200, 400)]:
+        names = [f"v{rng.randrange(10**6):06d}" for _ in range(nodes)]
+        pairs = [(rng.choice(names), rng.choice(names)) for _ in range(edge_count)]
+        pairs += pairs[:5] + [(b, a) for a, b in pairs[5:10]]
+        edges = spark.createDataFrame(pairs, "a string, b string")
+        got = {r.node: r.label for r in duplicates.connected_components(edges, "a", "b").collect()}
+        linked = {n for a, b in pairs if a != b for n in (a, b)}
+        want = _components(sorted(linked), [(a, b) for a, b in pairs if a != b])
+        assert got == want
