@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ..operators.cleaning import CLEAN_TABLES_SQL
 from .instructors import update_history
 from .ordering import asc, desc
-from .topics import MATCHES_SQL_CTE, keyword_exploration, popular_keywords
+from .topics import MATCHES_SQL_CTE, keyword_figures, popular_keywords
 
 
 def overview_kpis(courses: DataFrame, instructors: DataFrame) -> DataFrame:
@@ -58,21 +58,31 @@ FROM C
 def subject_performance(courses: DataFrame, keywords: DataFrame) -> DataFrame:
     """Keyword exploration with dense ranks by mean rating and by total reviews.
 
-    The ranking window is unpartitioned but runs over one row per keyword,
-    an aggregated table whose size is the keyword list's.
+    Ratings are ranked by their exact decimal mean, so keywords with equal
+    true means share a rank whatever the order of summation. The ranking
+    window is unpartitioned but runs over one row per keyword, an aggregated
+    table whose size is the keyword list's.
     """
-    ke = keyword_exploration(courses, keywords)
+    ke = keyword_figures(courses, keywords)
     return ke.select(
-        "*",
-        F.dense_rank().over(Window.orderBy(desc("average_rating"))).cast("int").alias("rating_rank"),
+        "keyword",
+        "total_reviews",
+        "average_rating",
+        "average_duration",
+        F.dense_rank().over(Window.orderBy(desc("rating_mean_exact"))).cast("int").alias("rating_rank"),
         F.dense_rank().over(Window.orderBy(desc("total_reviews"))).cast("int").alias("reviews_rank"),
     )
 
 
+# The rating rank orders by an exact key: ratings in units of 1e-12 summed as
+# integers, and the mean taken in units of 1e-16, so equal means tie.
 SUBJECT_PERFORMANCE_SQL = CLEAN_TABLES_SQL + MATCHES_SQL_CTE + """,
 E AS (SELECT keyword, CAST(sum(num_reviews) AS BIGINT) AS total_reviews, avg(rating) AS average_rating,
-          avg(duration_hours) AS average_duration FROM M WHERE duration_hours IS NOT NULL GROUP BY keyword)
-SELECT *, CAST(dense_rank() OVER (ORDER BY average_rating DESC NULLS LAST) AS INTEGER) AS rating_rank,
+          avg(duration_hours) AS average_duration,
+          sum(CAST(round(rating * 1e12) AS HUGEINT)) * 10000 // count(rating) AS rating_key
+      FROM M WHERE duration_hours IS NOT NULL GROUP BY keyword)
+SELECT keyword, total_reviews, average_rating, average_duration,
+    CAST(dense_rank() OVER (ORDER BY rating_key DESC NULLS LAST) AS INTEGER) AS rating_rank,
     CAST(dense_rank() OVER (ORDER BY total_reviews DESC NULLS LAST) AS INTEGER) AS reviews_rank
 FROM E
 """

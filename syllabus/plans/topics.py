@@ -10,6 +10,7 @@ one-letter keyword such as 'R') does not overload one task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.means import exact_mean
 from ..functions.text import simple_lower, space_tokens
 from ..operators.cleaning import CLEAN_TABLES_SQL
 from ..operators.keywords import match_keywords, match_keywords_by_ngrams, top_rows_per_group
@@ -76,8 +77,12 @@ GROUP BY 1 ORDER BY 2 DESC
 """
 
 
-def keyword_exploration(courses: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Per keyword: reviews, mean rating and mean hours of matching courses with hours."""
+def keyword_figures(courses: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Keyword exploration plus ``rating_mean_exact``, the decimal mean used for ranking.
+
+    ``average_rating`` is that exact mean as a double, so keywords whose true
+    means are equal report the same value however the rows were partitioned.
+    """
     with_hours = courses.where(F.col("duration_hours").isNotNull()).select(
         "course_id", "courses_title", "num_reviews", "rating", "duration_hours"
     )
@@ -86,12 +91,24 @@ def keyword_exploration(courses: DataFrame, keywords: DataFrame) -> DataFrame:
         .groupBy("keyword")
         .agg(
             F.sum("num_reviews").alias("total_reviews"),
-            F.avg("rating").alias("average_rating"),
+            exact_mean("rating").alias("rating_mean_exact"),
             F.avg("duration_hours").alias("average_duration"),
         )
+        .select(
+            "keyword",
+            "total_reviews",
+            F.col("rating_mean_exact").cast("double").alias("average_rating"),
+            "average_duration",
+            "rating_mean_exact",
+        )
     )
 
 
+def keyword_exploration(courses: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Per keyword: reviews, mean rating and mean hours of matching courses with hours."""
+    return keyword_figures(courses, keywords).drop("rating_mean_exact")
+
+
 KEYWORD_EXPLORATION_SQL = CLEAN_TABLES_SQL + MATCHES_SQL_CTE + """
 SELECT keyword, CAST(sum(num_reviews) AS BIGINT) AS total_reviews, avg(rating) AS average_rating,
     avg(duration_hours) AS average_duration

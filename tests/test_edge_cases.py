@@ -176,3 +176,21 @@ def test_large_list_matching_equals_broadcast_matching(tiny, spark):
     b = sorted(tuple(r) for r in match_keywords_by_ngrams(c, kws).select("course_id", "keyword").collect())
     assert a == b
     assert (2, "++") in a and (8, "Go") not in a
+
+
+def test_equal_mean_ratings_share_a_rank(spark):
+    from syllabus.plans import dashboard as DB
+
+    # Made-up courses: 'Alpha' averages 0.1 and 0.2 while 'Beta' has a single 0.15.
+    # Floating-point summation gives 0.15000000000000002 for the first, so a plain
+    # double mean would split a true tie.
+    rows = [
+        (1, "Alpha one", 0.1, 5, 1.0, None, D(2020, 1, 1), None, 1),
+        (2, "Alpha two", 0.2, 5, 1.0, None, D(2020, 1, 1), None, 1),
+        (3, "Beta", 0.15, 5, 1.0, None, D(2020, 1, 1), None, 1),
+        (4, "Gamma", 4.5, 1, 1.0, None, D(2020, 1, 1), None, 1),
+    ]
+    c = spark.createDataFrame(rows, schemas.COURSES)
+    k = spark.createDataFrame([("Alpha",), ("Beta",), ("Gamma",)], schemas.KEYWORDS)
+    got = {r.keyword: (r.average_rating, r.rating_rank) for r in DB.subject_performance(c, k).collect()}
+    assert got == {"Gamma": (4.5, 1), "Alpha": (0.15, 2), "Beta": (0.15, 2)}
