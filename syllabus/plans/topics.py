@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from ..functions.means import exact_mean
 from ..functions.text import simple_lower, space_tokens
 from ..operators.cleaning import CLEAN_TABLES_SQL
-from ..operators.keywords import match_keywords, match_keywords_by_ngrams, top_rows_per_group
+from ..operators.keywords import (
+    BROADCAST_KEYWORD_LIMIT,
+    keyword_count_within,
+    match_keywords,
+    match_keywords_by_ngrams,
+    top_rows_per_group,
+)
 from ..vocab import ROLES
 from .courses import TITLE_WORDS_SQL_CTE, word_counts
 from .ordering import asc, desc
@@ -309,9 +315,11 @@ SELECT year, keyword, course_count, year_courses, course_count / year_courses AS
 def keyword_suggestions(courses: DataFrame, keywords: DataFrame, n: int = 50) -> DataFrame:
     """Frequent title words no keyword covers, as candidates for new keywords."""
     covered = keywords.select(F.explode(F.split(simple_lower("keyword"), " ", -1)).alias("word")).distinct()
+    if keyword_count_within(keywords, BROADCAST_KEYWORD_LIMIT):
+        covered = F.broadcast(covered)
     return (
         word_counts(courses)
-        .join(F.broadcast(covered), "word", "left_anti")
+        .join(covered, "word", "left_anti")
         .orderBy(desc("word_count"), asc("word"))
         .limit(n)
     )
