@@ -17,13 +17,14 @@ a skewed join key; adaptive execution splits such partitions.
 Clusters are connected components of the near-duplicate graph, found by
 alternating large-star and small-star contraction steps over the edge list;
 the edges are checkpointed each round so the plan does not grow with the
-iterations.
+iterations. Titles are replaced by dense integer ids for those rounds.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import with_normalized_title
+from ..operators.ranking import global_row_number
 from ..session import checkpoint_root
 
 
@@ -181,12 +182,31 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return current.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(centres)
 
 
+def connected_components_by_id(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """``connected_components`` for wide keys (long titles), run on dense ids.
+
+    Every node gets its position in sorted order as a 64-bit id, so the
+    smallest id of a component is its smallest key. The contraction rounds
+    then shuffle 8-byte ids instead of the keys themselves, and the keys are
+    joined back once at the end.
+    """
+    nodes = edges.select(F.col(src).alias("_key")).unionByName(edges.select(F.col(dst).alias("_key"))).distinct()
+    ids = global_row_number(nodes, ["_key"], "_id")
+    id_edges = edges.join(ids.select(F.col("_key").alias(src), F.col("_id").alias("_a")), src).join(
+        ids.select(F.col("_key").alias(dst), F.col("_id").alias("_b")), dst
+    )
+    labels = connected_components(id_edges.select("_a", "_b"), "_a", "_b")
+    return labels.join(ids.select(F.col("_id").alias("node"), F.col("_key").alias("_node_key")), "node").join(
+        ids.select(F.col("_id").alias("label"), F.col("_key").alias("_label_key")), "label"
+    ).select(F.col("_node_key").alias("node"), F.col("_label_key").alias("label"))
+
+
 def title_duplicate_clusters(courses: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Each normalised title with its near-duplicate cluster and course count."""
     titles = normalized_titles(courses)
     counts = titles.groupBy("normalized_title").agg(F.count(F.lit(1)).alias("course_count"))
     edges = near_duplicate_titles(courses, threshold)
-    labels = connected_components(edges, "title_a", "title_b")
+    labels = connected_components_by_id(edges, "title_a", "title_b")
     return counts.join(labels.withColumnRenamed("node", "normalized_title"), "normalized_title", "left").select(
         "normalized_title",
         F.coalesce("label", "normalized_title").alias("cluster_id"),
