@@ -14,7 +14,9 @@ pairs:
   n-grams; a keyword of one or two characters matches exactly when it is one
   of the title's unigrams or bigrams, and a longer keyword is joined on its
   rarest trigram (counted over the titles themselves) and then re-checked
-  with ``contains``.
+  with ``contains``. When the keyword side has a checked, bounded size, its
+  n-gram tables are broadcast and titles are probed map-side, so title
+  n-grams are never shuffled; otherwise every join is a shuffle join.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -24,6 +26,9 @@ from ..functions.text import simple_lower
 
 # Keyword lists up to this many rows are broadcast to every task.
 BROADCAST_KEYWORD_LIMIT = 10_000
+# The n-gram matcher broadcasts its per-keyword tables (one short row per
+# keyword) up to this many keywords.
+NGRAM_BROADCAST_LIMIT = 100_000
 
 
 def _lowered_titles(courses: DataFrame, title_col: str) -> DataFrame:
@@ -51,18 +56,20 @@ def _ngrams(text_col: str, n: int):
     )
 
 
-def match_keywords_by_ngrams(courses: DataFrame, keywords: DataFrame, title_col: str = "courses_title", id_col: str = "course_id") -> DataFrame:
+def match_keywords_by_ngrams(
+    courses: DataFrame,
+    keywords: DataFrame,
+    title_col: str = "courses_title",
+    id_col: str = "course_id",
+    broadcast_limit: int = NGRAM_BROADCAST_LIMIT,
+) -> DataFrame:
     """Same pairs as ``match_keywords_broadcast`` for keyword lists of any size."""
     titles = _lowered_titles(courses, title_col)
     kws = _lowered_keywords(keywords).withColumn("_kw_len", F.length("_kw_lc"))
 
     # Keywords of one or two characters: exact membership in the title's n-grams.
     short_kws = kws.where(F.col("_kw_len") <= 2).select("keyword", F.col("_kw_lc").alias("_gram"))
-    title_short_grams = titles.select(
-        id_col,
-        F.explode(F.array_union(_ngrams("_title_lc", 1), _ngrams("_title_lc", 2))).alias("_gram"),
-    )
-    short_pairs = title_short_grams.join(short_kws, "_gram").select(id_col, "keyword")
+    short_grams = F.explode(F.array_union(_ngrams("_title_lc", 1), _ngrams("_title_lc", 2))).alias("_gram")
 
     # Longer keywords: join on the keyword's rarest trigram, then re-check.
     title_tris = titles.select(id_col, F.explode(_ngrams("_title_lc", 3)).alias("_gram")).where(
@@ -76,6 +83,20 @@ def match_keywords_by_ngrams(courses: DataFrame, keywords: DataFrame, title_col:
         .groupBy("keyword", "_kw_lc")
         .agg(F.min_by("_gram", F.struct("_freq", "_gram")).alias("_gram"))
     )
+
+    if keyword_count_within(keywords, broadcast_limit):
+        # Both keyword tables hold at most one row per keyword: probe them
+        # from each title row in place, keeping the course's own columns.
+        short_hits = titles.select("*", short_grams).join(F.broadcast(short_kws), "_gram")
+        long_hits = (
+            titles.select("*", F.explode(_ngrams("_title_lc", 3)).alias("_gram"))
+            .join(F.broadcast(rarest.select("_gram", "keyword", "_kw_lc")), "_gram")
+            .where(F.col("_title_lc").contains(F.col("_kw_lc")))
+            .drop("_kw_lc")
+        )
+        return short_hits.unionByName(long_hits).drop("_gram", "_title_lc")
+
+    short_pairs = titles.select(id_col, short_grams).join(short_kws, "_gram").select(id_col, "keyword")
     candidates = title_tris.join(rarest, "_gram").select(id_col, "keyword", "_kw_lc")
     long_pairs = (
         candidates.join(titles.select(id_col, "_title_lc"), id_col)

@@ -190,6 +190,9 @@ def connected_components_by_id(edges: DataFrame, src: str, dst: str) -> DataFram
     then shuffle 8-byte ids instead of the keys themselves, and the keys are
     joined back once at the end.
     """
+    checkpoint_root(edges.sparkSession)
+    # The edges feed three branches below; compute them once.
+    edges = edges.select(src, dst).checkpoint(eager=True)
     nodes = edges.select(F.col(src).alias("_key")).unionByName(edges.select(F.col(dst).alias("_key"))).distinct()
     ids = global_row_number(nodes, ["_key"], "_id")
     id_edges = edges.join(ids.select(F.col("_key").alias(src), F.col("_id").alias("_a")), src).join(

@@ -175,6 +175,9 @@ def test_large_list_matching_equals_broadcast_matching(tiny, spark):
     a = sorted(tuple(r) for r in match_keywords_broadcast(c, kws).select("course_id", "keyword").collect())
     b = sorted(tuple(r) for r in match_keywords_by_ngrams(c, kws).select("course_id", "keyword").collect())
     assert a == b
+    # The same pairs when the keyword tables are too large to broadcast.
+    shuffled = match_keywords_by_ngrams(c, kws, broadcast_limit=0).select("course_id", "keyword")
+    assert sorted(tuple(r) for r in shuffled.collect()) == a
     assert (2, "++") in a and (8, "Go") not in a
 
 
