@@ -11,8 +11,12 @@ share a word among the first |s| - ceil(t * |s|) + 1 words of each. Titles
 are therefore joined only on their rare prefix words, candidates are
 limited further by the size filter t * |a| <= |b| <= |a| / t, and every
 candidate is verified exactly inside the same join, so no pair is missed and
-no all-pairs comparison is made. A prefix word shared by very many titles is
-a skewed join key; adaptive execution splits such partitions.
+no all-pairs comparison is made. A prefix word shared by very many titles
+would still be one join group whose candidate checks grow with the square of
+its size, however few bytes it holds, so adaptive execution cannot see it as
+skew. Each word's titles are therefore spread over a K x K grid of cells (K
+grows with the word's load): a title hashes to one row and one column, is
+copied along them, and every pair meets in exactly one cell.
 
 Clusters are connected components of the near-duplicate graph, found by
 alternating large-star and small-star contraction steps over the edge list;
@@ -56,7 +60,12 @@ def _word_sets(titles: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicate_titles(courses: DataFrame, threshold: float = 0.8) -> DataFrame:
+# Titles of one prefix word per grid cell side: a cell checks at most this
+# many squared candidate pairs.
+CELL_TITLES = 4096
+
+
+def near_duplicate_titles(courses: DataFrame, threshold: float = 0.8, cell_titles: int = CELL_TITLES) -> DataFrame:
     """Pairs (title_a < title_b) of normalised titles with word-set Jaccard >= threshold."""
     checkpoint_root(courses.sparkSession)
     # The word sets feed two branches below; store them once.
@@ -79,8 +88,18 @@ def near_duplicate_titles(courses: DataFrame, threshold: float = 0.8) -> DataFra
         F.transform("ranked", lambda x: x["word"]).alias("words"),
     ).select("*", F.slice("words", 1, prefix_len).alias("prefix"))
     prefixes = prefixes.select("*", F.posexplode("prefix").alias("pos", "word"))
-    a = prefixes.alias("a")
-    b = prefixes.alias("b")
+    # Grid side per word from its load (a partial count before the shuffle);
+    # the cell of a title is a hash of the title, so reruns agree. Both sides
+    # of the self-join read the placed rows, which are stored once.
+    load = prefixes.groupBy("word").agg(F.ceil(F.count(F.lit(1)) / F.lit(cell_titles)).cast("int").alias("_k"))
+    placed = (
+        prefixes.join(load, "word")
+        .withColumn("_h", F.pmod(F.xxhash64("title"), F.col("_k")).cast("int"))
+        .checkpoint(eager=True)
+    )
+    every_cell = F.explode(F.sequence(F.lit(0), F.col("_k") - 1))
+    a = placed.select("*", F.col("_h").alias("_row"), every_cell.alias("_col")).alias("a")
+    b = placed.select("*", every_cell.alias("_row"), F.col("_h").alias("_col")).alias("b")
     # The shared word w sits at 0-based positions a.pos and b.pos. Keeping a
     # candidate only when w is the first word the two prefixes share makes
     # every pair appear once; then every other shared word comes after w in
@@ -101,6 +120,8 @@ def near_duplicate_titles(courses: DataFrame, threshold: float = 0.8) -> DataFra
     pairs = a.join(
         b,
         (F.col("a.word") == F.col("b.word"))
+        & (F.col("a._row") == F.col("b._row"))
+        & (F.col("a._col") == F.col("b._col"))
         & (F.col("a.title") < F.col("b.title"))
         & (F.col("b.size") >= F.col("a.size") * threshold - slack)
         & (F.col("a.size") >= F.col("b.size") * threshold - slack)

@@ -59,6 +59,16 @@ def test_near_duplicates_brute_force(spark, folder):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def test_near_duplicates_split_over_grid_cells(spark):
+    # Cells of two titles per side put most prefix words on a grid of many
+    # cells; every pair must still be found exactly once.
+    c, rows = _titles(spark, "sf0.001")
+    want = _brute_pairs(_normalised(rows))
+    found = [(r.title_a, r.title_b) for r in duplicates.near_duplicate_titles(c, cell_titles=2).collect()]
+    assert len(found) == len(set(found))
+    assert set(found) == set(want)
+
+
 def _components(nodes, pairs):
     parent = {n: n for n in nodes}
 
