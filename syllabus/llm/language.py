@@ -108,7 +108,7 @@ def _sequences(data: np.ndarray) -> np.ndarray:
 
 
 def _text_bytes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    for low, _, words in text_batches(pc.utf8_lower(texts)):
+    for low, _, words in text_batches(texts, pc.utf8_lower):
         for row, (begin, end) in enumerate(zip(words.offsets[:-1], words.offsets[1:])):
             yield low + row, words.data[begin:end]
 

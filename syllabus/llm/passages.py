@@ -19,11 +19,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syllabus.llm.bitmaps import bitmap, is_set
+from syllabus.llm.bitmaps import bitmap, has, hashed_bitmap, is_set
 from syllabus.llm.words import Words, mix, run_hashes, text_batches, texts_of_runs
+from syllabus.session import checkpoint_root
 
 WINDOW_WORDS = 50
 SKETCH_ROWS = 2
@@ -42,22 +44,52 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS, sketch
     ``doc_id`` stay unchanged and count for no other row; rows that share one
     must be copies. An empty table gives an empty result.
     """
+    checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"), F.struct(F.lit(0), *others).alias("others"))
     known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     repeated = _repeated_cells(known, length, sketch_bits)
     windows = known.mapInArrow(_suspect_windows(length, sketch_bits, repeated), "hash_a long, hash_b long, doc_id long, at int")
-    first = (
-        windows.groupBy("hash_a", "hash_b")
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        .where("first_doc < last_doc")
-    )
-    later = windows.join(first, ["hash_a", "hash_b"]).where("doc_id > first_doc")
-    cuts = later.groupBy("doc_id").agg(F.collect_set("at").alias("cuts"))
-    kept = docs.select("doc_id", "text", "others").schema.add("n_words", "long").add("n_removed", "long")
-    left = docs.join(cuts, "doc_id", "left").mapInArrow(_cut(length), kept)
+    first = windows.groupBy("hash_a", "hash_b").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("windows")).where("windows > 1")
+    # Joined by other columns than grouped by, so that Spark can split the rows of a very common window.
+    key = F.col("hash_a").bitwiseXOR(F.col("hash_b")).alias("key")
+    later = windows.select(key, "hash_b", "doc_id", "at").join(first.select(key, "hash_b", "first_doc"), ["key", "hash_b"]).where("doc_id > first_doc")
+    cuts = later.groupBy("doc_id").agg(F.collect_set("at").alias("cuts")).checkpoint()
+    changed = hashed_bitmap(cuts, "doc_id")
+    kept = docs.schema.add("n_words", "long").add("n_removed", "long")
+    rows = docs.select("doc_id", "text", "others", F.xxhash64("doc_id").alias("doc_hash"))
+    # Only documents that may have cuts are shuffled to them.
+    parted = rows.mapInArrow(_changed_rows(changed), docs.select("doc_id", "text", "others").schema).join(cuts, "doc_id", "left").mapInArrow(_cut(length), kept)
+    left = parted.unionByName(rows.mapInArrow(_unchanged_rows(changed), kept))
     return left.select("doc_id", "text", "n_words", "n_removed", *[F.col("others").getField(name).alias(name) for name in others])
 
 
+def _changed_rows(ids: np.ndarray):
+    """Rows whose ``doc_id`` may be in a hashed bitmap."""
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(ids)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(has(shared.value, batch["doc_hash"].to_numpy()))).drop_columns(["doc_hash"])
+
+    return choose
+
+
+def _unchanged_rows(ids: np.ndarray):
+    """All other rows, with their number of words."""
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(ids)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(~has(shared.value, batch["doc_hash"].to_numpy())))
+            total = np.zeros(len(batch), np.int64)
+            for low, high, words in text_batches(batch["text"]):
+                total[low:high] = np.diff(words.first)
+            columns = [batch["doc_id"], batch["text"], batch["others"], pa.array(total), pa.array(np.zeros_like(total))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "others", "n_words", "n_removed"])
+
+    return count
+
+
 def _window_anchors(words: Words, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each window inside one text: its first word, its text's number and its anchor's hash."""
     start, text = texts_of_runs(words.first, length)
@@ -119,9 +151,10 @@ def _cut(length: int):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cuts, texts = batch["cuts"], batch["text"].to_pylist()
+            cuts, shorter = batch["cuts"], []
             total, removed = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-            marked = np.flatnonzero(cuts.is_valid().to_numpy(zero_copy_only=False))
+            is_cut = cuts.is_valid()
+            marked = np.flatnonzero(is_cut.to_numpy(zero_copy_only=False))
             for low, high, words in text_batches(batch["text"]):
                 total[low:high] = np.diff(words.first)
                 for row in marked[(marked >= low) & (marked < high)]:
@@ -133,11 +166,12 @@ def _cut(length: int):
                     gone = np.cumsum(edges[:-1]) > 0
                     removed[row] = gone.sum()
                     turns = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
-                    raw = texts[row].encode()
+                    raw = batch["text"][row].as_buffer().to_pybytes()
                     places = np.append(words.starts[begin:end] - words.starts[begin] + _lead(raw), len(raw))
                     bounds = [0, *places[turns], len(raw)]
-                    texts[row] = b"".join(raw[a:b] for a, b in zip(bounds[::2], bounds[1::2])).decode()
-            columns = [batch["doc_id"], pa.array(texts, pa.string()), batch["others"], pa.array(total), pa.array(removed)]
+                    shorter.append(b"".join(raw[a:b] for a, b in zip(bounds[::2], bounds[1::2])).decode())
+            texts = pc.replace_with_mask(batch["text"], is_cut, pa.array(shorter, pa.string()))
+            columns = [batch["doc_id"], texts, batch["others"], pa.array(total), pa.array(removed)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "others", "n_words", "n_removed"])
 
     return cut

@@ -7,7 +7,7 @@ A null text has no words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -76,20 +76,25 @@ class Words:
         return mix(out)
 
 
-def text_batches(texts: pa.Array, most_bytes: int = 4 * BLOCK_BYTES, most_rows: int = 1 << 16) -> Iterator[tuple[int, int, Words]]:
+def text_batches(
+    texts: pa.StringArray, change: Callable[[pa.Array], pa.Array] | None = None, most_rows: int = 1 << 16, most_bytes: int = 4 * BLOCK_BYTES
+) -> Iterator[tuple[int, int, Words]]:
     """Cut a text column into row ranges of bounded size: (first row, end row, their words).
 
-    A text longer than the bound is a range of its own.
+    A text longer than the bound is a range of its own. ``change`` is applied to the
+    texts of a range before they are cut into words.
     """
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = texts.buffers()[2]
-    data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
     while at < len(texts):
-        stop = max(at + 1, int(np.searchsorted(ends, ends[at] + most_bytes, "right")) - 1)
-        stop = min(stop, at + most_rows, len(texts))
-        yield at, stop, Words(data[ends[at] : ends[stop]], ends[at : stop + 1] - ends[at])
+        before = sizes[at - 1] if at else 0
+        stop = max(at + 1, min(int(np.searchsorted(sizes, before + most_bytes, "right")), at + most_rows))
+        part = pc.fill_null(texts[at:stop], "")
+        part = (change(part) if change else part).cast(pa.large_string())
+        ends = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
+        data = part.buffers()[2]
+        data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+        yield at, stop, Words(data[ends[0] : ends[-1]], ends - ends[0])
         at = stop
 
 
