@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 
 from .text import col_of
 
-# Values are summed with 12 decimal places and up to 12 integer digits; a
-# value outside that range does not fit and is left out of the exact mean.
+# Values are summed with 12 decimal places and up to 12 integer digits.
 EXACT_VALUE_TYPE = "decimal(24,12)"
+MEAN_TYPE = "decimal(38,16)"
 
 
 def exact_mean(c) -> Column:
-    """Aggregate: mean of a numeric column as a decimal with 16 decimal places."""
-    return F.avg(col_of(c).try_cast(EXACT_VALUE_TYPE))
+    """Aggregate: mean of a numeric column as a decimal with 16 decimal places.
+
+    If any value is too large for the exact sum, the floating-point mean of all
+    values is returned instead.
+    """
+    value = col_of(c)
+    exact = value.try_cast(EXACT_VALUE_TYPE)
+    return F.when(F.count(exact) == F.count(value), F.avg(exact).cast(MEAN_TYPE)).otherwise(F.avg(value).try_cast(MEAN_TYPE))

@@ -36,7 +36,7 @@ def _lowered_titles(courses: DataFrame, title_col: str) -> DataFrame:
 
 
 def _lowered_keywords(keywords: DataFrame) -> DataFrame:
-    return keywords.select("keyword", simple_lower("keyword").alias("_kw_lc")).where(F.length("_kw_lc") > 0)
+    return keywords.select("keyword", simple_lower("keyword").alias("_kw_lc")).where(F.col("_kw_lc").isNotNull())
 
 
 def match_keywords_broadcast(courses: DataFrame, keywords: DataFrame, title_col: str = "courses_title") -> DataFrame:
@@ -67,9 +67,10 @@ def match_keywords_by_ngrams(
     titles = _lowered_titles(courses, title_col)
     kws = _lowered_keywords(keywords).withColumn("_kw_len", F.length("_kw_lc"))
 
-    # Keywords of one or two characters: exact membership in the title's n-grams.
+    # Keywords of up to two characters: exact membership in the title's n-grams.
+    # Every title contains the empty keyword.
     short_kws = kws.where(F.col("_kw_len") <= 2).select("keyword", F.col("_kw_lc").alias("_gram"))
-    short_grams = F.explode(F.array_union(_ngrams("_title_lc", 1), _ngrams("_title_lc", 2))).alias("_gram")
+    short_grams = F.explode(F.array_union(F.array(F.lit("")), F.array_union(_ngrams("_title_lc", 1), _ngrams("_title_lc", 2)))).alias("_gram")
 
     # Longer keywords: join on the keyword's rarest trigram, then re-check.
     title_tris = titles.select(id_col, F.explode(_ngrams("_title_lc", 3)).alias("_gram")).where(

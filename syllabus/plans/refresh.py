@@ -23,6 +23,7 @@ INSTRUCTORS_TABLE = "instructors"
 KEYWORDS_TABLE = "keywords"
 QUARANTINE = "listings_quarantine"
 
+VALID_LISTINGS = "listings_valid"
 VIEW_NAMES = ("popular_keywords", "engagement_score", "instructor_growth", "update_history", "keyword_exploration")
 DASHBOARD_NAMES = (
     "overview_kpis",
@@ -65,8 +66,9 @@ def store_clean_instructors(profiles: DataFrame, database: str = catalog.DEFAULT
 
 
 def quarantine_listings(listings: DataFrame, profiles: DataFrame, database: str = catalog.DEFAULT_DATABASE) -> DataFrame:
-    """Store listings that break a data rule, with their reasons."""
-    _, failed = cleaning.validate_listings(listings, profiles)
+    """Store listings that break a data rule, with their reasons, and all others unchanged in a table of their own."""
+    passed, failed = cleaning.validate_listings(listings, profiles)
+    catalog.save_table(passed, database, VALID_LISTINGS)
     return catalog.save_table(failed, database, QUARANTINE)
 
 

@@ -1,7 +1,6 @@
 """Session helpers: storage locations taken from the session's settings."""
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -45,17 +44,3 @@ def warehouse_path(spark: SparkSession, *parts: str) -> str:
 def path_tag(*values: str) -> str:
     """Short stable tag for folder names derived from input paths."""
     return hashlib.sha1("|".join(values).encode()).hexdigest()[:12]
-
-
-def local_path(uri: str) -> str:
-    """Filesystem path of a ``file:`` URI (other schemes are returned as is)."""
-    return uri[len("file:"):] if uri.startswith("file:") else uri
-
-
-def ensure_database(spark: SparkSession, name: str) -> str:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
-    return name
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "") not in ("", "0", "false")

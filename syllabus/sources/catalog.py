@@ -8,20 +8,27 @@ job, or a whole refresh stopped midway, ends in the same state.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import warehouse_path
 from ..vocab import MAX_KEYWORD_LENGTH
 
 DEFAULT_DATABASE = "course_catalogue"
+WRITERS_PER_BUCKET = 8
 
 
 def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 
 
+def table_folder(spark: SparkSession, database: str, table: str) -> str:
+    """Where a table's files are; named explicitly, so that a session whose catalog doesn't know the table can replace it."""
+    return warehouse_path(spark, f"{database}.db", table)
+
+
 def save_table(df: DataFrame, database: str, table: str) -> DataFrame:
-    """Write ``df`` as a managed Parquet table, replacing any previous one."""
+    """Write ``df`` as a Parquet table, replacing any previous one, also one of an earlier session."""
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    df.write.mode("overwrite").format("parquet").saveAsTable(qualified(database, table))
+    df.write.mode("overwrite").format("parquet").option("path", table_folder(spark, database, table)).saveAsTable(qualified(database, table))
     return spark.table(qualified(database, table))
 
 
@@ -43,8 +50,8 @@ def write_keyword_table(terms: DataFrame, database: str = DEFAULT_DATABASE, tabl
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = qualified(database, table)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} (keyword VARCHAR({max_length})) USING parquet")
-    terms.select("keyword").write.insertInto(name)
+    spark.sql(f"CREATE TABLE {name} (keyword VARCHAR({max_length})) USING parquet LOCATION '{table_folder(spark, database, table)}'")
+    terms.select("keyword").write.insertInto(name, overwrite=True)
     return spark.table(name)
 
 
@@ -53,20 +60,25 @@ def write_clustered(courses: DataFrame, database: str = DEFAULT_DATABASE, table:
 
     Year partitions let date filters skip whole folders; buckets sorted by
     instructor id let joins and aggregations on the instructor key read
-    co-located data without a shuffle. Rows with NULL dates or ids go to the
-    NULL partition and bucket. The bucket count defaults to the session's
+    co-located data without a shuffle. Each bucket is written by up to
+    ``WRITERS_PER_BUCKET`` tasks, so that an instructor with very many courses
+    isn't left to one. Rows with NULL dates or ids go to the NULL partition and
+    bucket. The bucket count defaults to the session's
     shuffle partition count.
     """
     spark = courses.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    laid_out = courses.withColumn("created_year", F.year("created_date")).repartition(n, "instructors_id")
+    laid_out = courses.withColumn("created_year", F.year("created_date")).repartition(
+        n, "instructors_id", F.pmod(F.xxhash64("course_id"), F.lit(WRITERS_PER_BUCKET))
+    )
     (
         laid_out.write.mode("overwrite")
         .format("parquet")
         .partitionBy("created_year")
         .bucketBy(n, "instructors_id")
         .sortBy("instructors_id")
+        .option("path", table_folder(spark, database, table))
         .saveAsTable(qualified(database, table))
     )
     return spark.table(qualified(database, table))
@@ -104,7 +116,3 @@ def export_reports(reports: dict[str, DataFrame], output_dir: str, fmt: str = "p
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
-
-
-def read_report(spark: SparkSession, output_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(f"{output_dir.rstrip('/')}/{name}")

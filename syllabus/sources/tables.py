@@ -5,7 +5,6 @@ than an inferred one, and a file whose columns or types differ fails the job
 instead of being silently coerced.
 """
 
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,14 +36,14 @@ def check_schema(found: StructType, declared: StructType, path: str) -> None:
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType, verify: bool = True) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema``; fail if the files disagree.
+    """Read Parquet at ``path`` with ``schema``; fail if any file disagrees.
 
-    Verification merges the footers of all files (a distributed job over
-    file metadata only), so a single odd file anywhere is caught.
+    Verification reads the footer of each file by itself: in a merged schema, a
+    file that lacks a column would pass and its values would become null.
     """
     if verify:
-        found = spark.read.option("mergeSchema", "true").parquet(path).schema
-        check_schema(found, schema, path)
+        for file in spark.read.schema(schema).parquet(path).inputFiles():
+            check_schema(spark.read.parquet(file).schema, schema, file)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -58,20 +57,3 @@ def read_instructors(spark: SparkSession, data_dir: str, verify: bool = False) -
 
 def read_keywords(spark: SparkSession, data_dir: str, verify: bool = False) -> DataFrame:
     return read_declared(spark, table_path(data_dir, KEYWORDS), schemas.KEYWORDS, verify)
-
-
-@dataclass
-class RawTables:
-    """The three raw inputs of the catalogue."""
-
-    listings: DataFrame
-    instructors: DataFrame
-    keywords: DataFrame
-
-
-def read_raw(spark: SparkSession, data_dir: str, verify: bool = False) -> RawTables:
-    return RawTables(
-        read_listings(spark, data_dir, verify),
-        read_instructors(spark, data_dir, verify),
-        read_keywords(spark, data_dir, verify),
-    )

@@ -5,7 +5,8 @@ cleaned row by row and merged by course id into the current table, keeping
 per course the listing with the smallest ``load_seq``. That merge is
 commutative, associative and idempotent, so the final table equals the
 one-shot cleaning job whatever the batch split or order, and re-applying a
-batch changes nothing.
+batch changes nothing. A day's record in the commit log holds a count and a
+digest of its rows, so a day that has received more rows since is applied again.
 
 Each merge writes a new table version folder, then records the batch in a
 commit log; a restart reads the log, continues from the latest committed
@@ -19,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import FIRST_DELIVERY, first_per_key, parse_listing_columns
-from ..schemas import COURSE_COLUMNS
+from ..schemas import COURSE_COLUMNS, COURSES
 from ..sources.tables import read_listings
 from .feed import job_locations, path_exists
 from .scrapes import utc_day
 
+LOG_COLUMNS = "batch_date date, version int, digest long"
+
 
 class IncrementalCourseTable:
     def __init__(self, spark: SparkSession, root: str):
@@ -32,24 +35,28 @@ class IncrementalCourseTable:
         self.log = f"{self.root}/_commits"
         self._commits = self._read_log()
 
-    def _read_log(self) -> list[tuple[dt.date, int]]:
+    def _read_log(self) -> list[tuple[dt.date, int, int]]:
         if not path_exists(self.spark, self.log):
             return []
-        rows = self.spark.read.parquet(self.log).select("batch_date", "version").collect()
-        return sorted((r["batch_date"], r["version"]) for r in rows)
+        rows = self.spark.read.schema(LOG_COLUMNS).parquet(self.log).collect()
+        return sorted((r["batch_date"], r["version"], r["digest"] or 0) for r in rows)
 
     def commits(self) -> list[tuple[dt.date, int]]:
         """Committed (batch date, version) records, one small row per batch."""
-        return list(self._commits)
+        return [(day, version) for day, version, _ in self._commits]
+
+    def applied(self, day: dt.date, digest: int) -> bool:
+        """Whether exactly these rows of a day have been applied."""
+        return any((day, digest) == (known, of) for known, _, of in self._commits)
 
     def latest_version(self) -> int:
-        return max((v for _, v in self._commits), default=0)
+        return max((v for _, v, _ in self._commits), default=0)
 
     def current(self) -> DataFrame | None:
         v = self.latest_version()
         return self.spark.read.parquet(f"{self.root}/v{v}") if v else None
 
-    def apply(self, batch: DataFrame, batch_date: dt.date) -> int:
+    def apply(self, batch: DataFrame, batch_date: dt.date, digest: int = 0) -> int:
         """Merge one batch of raw listings; returns the new version number."""
         parsed = parse_listing_columns(batch)
         current = self.current()
@@ -57,28 +64,29 @@ class IncrementalCourseTable:
         merged = first_per_key(merged_input, ["course_id"], FIRST_DELIVERY)
         version = self.latest_version() + 1
         merged.write.mode("overwrite").parquet(f"{self.root}/v{version}")
-        record = self.spark.createDataFrame([(batch_date, version)], "batch_date date, version int")
+        record = self.spark.createDataFrame([(batch_date, version, digest)], LOG_COLUMNS)
         record.coalesce(1).write.mode("append").parquet(self.log)
-        self._commits.append((batch_date, version))
+        self._commits.append((batch_date, version, digest))
         return version
 
     def table(self) -> DataFrame:
         current = self.current()
         if current is None:
-            raise ValueError("no batch has been applied")
+            return self.spark.createDataFrame([], COURSES)
         return current.select(*COURSE_COLUMNS)
 
 
 def incremental_course_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Apply every not yet committed daily batch in date order; the resulting table."""
+    """Apply every daily batch that is new or has changed, in date order; the resulting table."""
     listings = read_listings(spark, data_dir)
     day = utc_day("scraped_at")
-    days = sorted(r["day"] for r in listings.select(day.alias("day")).distinct().collect())
+    # Rows with one load_seq are copies, so the numbers tell which rows a day has.
+    digest = F.sum(F.pmod(F.xxhash64("load_seq"), F.lit(1 << 31)))
+    days = sorted((r["day"], r["digest"]) for r in listings.groupBy(day.alias("day")).agg(digest.alias("digest")).collect())
     if root is None:
         _, root = job_locations(spark, "incremental_course_load", data_dir)
     table = IncrementalCourseTable(spark, root)
-    done = {d for d, _ in table.commits()}
-    for d in days:
-        if d not in done:
-            table.apply(listings.where(day == F.lit(d)), d)
+    for date, rows in days:
+        if not table.applied(date, rows):
+            table.apply(listings.where(day == F.lit(date)), date, rows)
     return table.table()

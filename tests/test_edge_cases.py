@@ -33,15 +33,7 @@ COURSE_ROWS = [
     (8, "Cooking", 3.0, 40, 2.0, None, D(2024, 1, 1), D(2024, 1, 1), 99),
 ]
 
-# A 48-term keyword list for the test.
-KEYWORDS = (
-    "Python;Web Development;Data;Machine Learning;JavaScript;Excel;Digital Marketing;Project Management;SQL;"
-    "Graphic Design;Personal Development;Photography;Ethical Hacking;AWS Certification;Financial;Public Speaking;"
-    "Microsoft Office;Cyber Security;Business;Music Production;Video Editing;Artificial Intelligence;Blockchain;"
-    "Cloud Computing;Leadership;Adobe Photoshop;Agile Methodologies;Mobile App Development;Copywriting;"
-    "Fitness Training;Cooking;Meditation;Language Learning;Entrepreneurship;UX/UI;Networking;React;Angular;C++;"
-    "Java;Tableau;Piano;SEO;Investing;Drawing;Animation;Robotics;Game Development"
-).split(";")
+KEYWORDS = ("C++", "Cooking", "Data", "Excel", "Gardening", "Java", "JavaScript", "Piano", "Python", "SQL")
 
 
 @pytest.fixture(scope="module")
