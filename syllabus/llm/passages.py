@@ -182,6 +182,11 @@ def _lead(raw: bytes) -> int:
     return len(raw) - len(raw.lstrip(b" \t\n\v\f\r"))
 
 
+def kept_digest(text):
+    """SHA-256 of a text's words joined by one space."""
+    return F.sha2(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")), 256)
+
+
 def passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once passages of 50 words held by earlier documents are cut.
 
@@ -189,5 +194,4 @@ def passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ``kept_sha256``, the digest of the kept words joined by one space.
     """
     left = remove_repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
-    return left.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    return left.select("doc_id", "n_words", "n_removed", kept_digest(F.col("text")).alias("kept_sha256"))

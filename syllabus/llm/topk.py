@@ -50,7 +50,7 @@ def top_products(embeddings: DataFrame, query_ids, count: int = 5) -> DataFrame:
 def _pivots(sample: np.ndarray, rounds: int = 5) -> np.ndarray:
     """Means of a few rounds of k-means over the sample."""
     pivots = sample[:PIVOTS].copy()
-    for _ in range(rounds):
+    for _ in range(rounds if len(sample) else 0):
         near = _distances(sample, pivots).argmin(axis=1)
         for cell in np.unique(near):
             pivots[cell] = sample[near == cell].mean(axis=0)
