@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syllabus.llm.bitmaps import has, hashed_bitmap
+from syllabus.llm.bitmaps import BITS, bitmap, has, hashed_bitmap, is_set
 from syllabus.llm.words import mix, run_hashes, text_batches, texts_of_runs
 from syllabus.plans.duplicates import connected_components
 from syllabus.session import checkpoint_root
@@ -60,15 +60,10 @@ def similar_components(docs: DataFrame, percent: int = MIN_PERCENT, length: int
         "doc_id long, n_shingles long, set_a long, set_b long, prefix array<long>",
     ).checkpoint()
     same_set = ["n_shingles", "set_a", "set_b"]
-    classes = (
-        summaries.where("n_shingles > 0 and doc_id is not null")
-        .groupBy(*same_set)
-        .agg(F.min(F.struct("doc_id", "prefix")).alias("one"))
-        .select(*same_set, "one.doc_id", "one.prefix")
-    )
-    links = _links(docs, classes, percent, length)
-    labels = connected_components(links, "a", "b").select(F.col("node").alias("doc_id"), "label")
-    named = classes.drop("prefix").join(labels, "doc_id", "left").select(*same_set, F.coalesce("label", "doc_id").alias("component"))
+    classes = summaries.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("first"))
+    links = _links(docs, _postings(summaries, classes), percent, length)
+    labels = connected_components(links, "a", "b").select(F.col("node").alias("first"), "label")
+    named = classes.join(labels, "first", "left").select(*same_set, F.coalesce("label", "first").alias("component"))
     known = F.when(F.col("doc_id").isNotNull(), F.col("component"))
     return summaries.drop("prefix").join(named, same_set, "left").select("doc_id", "n_shingles", F.coalesce(known, "doc_id").alias("component_id"))
 
@@ -81,7 +76,7 @@ def keep_one_of_each(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
 
 def _token_sets(texts: pa.Array, length: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, text number of each token, tokens): distinct tokens, ascending in each text."""
-    for low, high, words in text_batches(pc.ascii_lower(texts), most_rows=_ROWS):
+    for low, high, words in text_batches(texts, pc.ascii_lower, _ROWS):
         hashes = words.hashes()
         start, text = texts_of_runs(words.first, length)
         tokens = [run_hashes(hashes, length)[start]]
@@ -179,29 +174,61 @@ def _summaries(frequent: tuple[np.ndarray, np.ndarray], percent: int, length: in
     return summarise
 
 
-def _may_link(size_a, rest_a, size_b, rest_b, percent: int):
-    """Whether sets of these sizes can be similar when their first common token leaves them these rests."""
-    return (
-        (size_a * 100 >= size_b * percent)
-        & (size_b * 100 >= size_a * percent)
-        & (F.least(rest_a, rest_b) * (100 + percent) >= (size_a + size_b) * percent)
-    )
-
+def _enough(common, size_a, size_b, percent: int):
+    """Whether two sets can be similar that have ``common`` shared tokens among their first ones.
 
-def _links(docs: DataFrame, classes: DataFrame, percent: int, length: int) -> DataFrame:
+    Further shared tokens must stand behind the first ones of one of the sets.
+    """
+    behind = F.ceil(F.greatest(size_a, size_b) * percent / 100)
+    return (common + behind) * (100 + percent) >= (size_a + size_b) * percent
+
+
+def _postings(summaries: DataFrame, classes: DataFrame) -> DataFrame:
+    """First tokens that several sets share: ``token``, ``doc_id`` and the set's ``size``."""
+    context = SparkSession.getActiveSession().sparkContext
+    first = context.broadcast(hashed_bitmap(classes, "first"))
+    place = (1 << BITS) - 1
+    rows = summaries.where("doc_id is not null").select("doc_id", "n_shingles", "prefix", F.xxhash64("doc_id").alias("doc_hash"))
+
+    def listed(shared=None):
+        def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                batch = batch.filter(pa.array(has(first.value, batch["doc_hash"].to_numpy(zero_copy_only=False))))
+                lists = batch["prefix"]
+                tokens, counts = lists.flatten().to_numpy(), lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+                doc = np.repeat(np.arange(len(batch)), counts)
+                if shared:
+                    kept = is_set(shared.value, tokens & place)
+                    tokens, doc = tokens[kept], doc[kept]
+                doc = pa.array(doc)
+                yield pa.RecordBatch.from_arrays([pa.array(tokens), batch["doc_id"].take(doc), batch["n_shingles"].take(doc)], ["token", "doc_id", "size"])
+
+        return explode
+
+    columns = "token long, doc_id long, size long"
+    common = rows.mapInArrow(listed(), columns).groupBy("token").count().where("count > 1")
+    bits = bitmap(common, F.col("token").bitwiseAND(F.lit(place)), 1 << BITS)
+    return rows.mapInArrow(listed(context.broadcast(bits)), columns)
+
+
+def _links(docs: DataFrame, postings: DataFrame, percent: int, length: int) -> DataFrame:
     """Links (a, b) that connect the same documents as all similar pairs do."""
-    size, rest = F.col("size"), F.col("rest")
-    postings = classes.select("doc_id", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("place", "token"))
-    postings = postings.select("token", "doc_id", "size", (size - F.col("place")).alias("rest"))
+    size = F.col("size")
+    postings = postings.checkpoint()
     hubs = (
         postings.groupBy("token")
-        .agg(F.count("*").alias("docs"), F.min("doc_id").alias("hub"), F.min_by("size", "doc_id").alias("hub_size"), F.min_by("rest", "doc_id").alias("hub_rest"))
+        .agg(F.count("*").alias("docs"), F.min("doc_id").alias("hub"), F.min_by("size", "doc_id").alias("hub_size"))
         .where("docs > 1")
         .drop("docs")
     )
     shared = postings.join(hubs, "token").checkpoint()
-    near_hub = shared.where(_may_link(size, rest, F.col("hub_size"), F.col("hub_rest"), percent) & (F.col("doc_id") != F.col("hub")))
-    pairs = near_hub.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct().checkpoint()
+    alike = (size * 100 >= F.col("hub_size") * percent) & (F.col("hub_size") * 100 >= size * percent)
+    pairs = (
+        shared.where(alike & (F.col("doc_id") != F.col("hub")))
+        .groupBy(F.col("doc_id").alias("a"), F.col("hub").alias("b"), "size", "hub_size").count()
+        .where(_enough(F.col("count"), size, F.col("hub_size"), percent))
+        .select("a", "b").checkpoint()
+    )
     sets = _sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), length)
     common = F.size(F.array_intersect("set_a", "set_b"))
     links = (
@@ -216,11 +243,17 @@ def _links(docs: DataFrame, classes: DataFrame, percent: int, length: int) -> Da
     members = (
         shared.select("doc_id").distinct()
         .join(component, "doc_id", "left").join(nearest, "doc_id", "left")
-        .select("doc_id", F.coalesce("component", "doc_id").alias("component"), F.coalesce("near", "doc_id").alias("near"))
+        .select(
+            "doc_id",
+            F.coalesce("component", "doc_id").alias("component"),
+            F.struct(F.col("component").isNotNull().alias("linked"), F.coalesce("component", "near", "doc_id").alias("near")).alias("kind"),
+        )
     )
-    blocks = members.groupBy("near").agg(F.ceil(F.count("*") / GROUP_DOCUMENTS).alias("blocks"))
-    members = members.join(blocks, "near").select("doc_id", "component", F.struct("near", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block")).alias("group")).checkpoint()
-    opened = _openings(shared.drop("hub", "hub_size", "hub_rest").join(members, "doc_id"), percent)
+    # Linked documents are grouped by component, so that they never meet their own kind again.
+    blocks = members.groupBy("kind").agg(F.ceil(F.count("*") / GROUP_DOCUMENTS).alias("blocks"))
+    group = F.struct("kind.linked", "kind.near", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block")).alias("group")
+    members = members.join(blocks, "kind").select("doc_id", "component", group).checkpoint()
+    opened = _openings(shared.drop("hub", "hub_size").join(members, "doc_id"), percent)
     return links.unionByName(_open_groups(docs, opened, members, percent, length))
 
 
@@ -229,17 +262,21 @@ def _openings(postings: DataFrame, percent: int) -> DataFrame:
     parts = postings.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
     postings = postings.join(parts, "token")
     matrix = postings.groupBy("token", F.col("group").alias("other")).agg(
-        F.min("size").alias("least"), F.max("size").alias("most"), F.max("rest").alias("other_rest"),
-        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.min("size").alias("least"), F.max("size").alias("most"), F.min("component").alias("low"), F.max("component").alias("high")
     )
     size = F.col("size")
-    possible = (
-        (size * 100 >= F.col("least") * percent)
-        & (F.col("most") * 100 >= size * percent)
-        & (F.least("rest", "other_rest") * (100 + percent) >= (size + F.greatest("least", F.ceil(size * percent / 100))) * percent)
-    )
     elsewhere = (F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))
-    return postings.join(matrix, "token").where((F.col("group") <= F.col("other")) & elsewhere & possible).select("doc_id", "component", F.col("other").alias("group")).distinct().checkpoint()
+    alike = (F.col("most") * 100 >= size * percent) & (size * 100 >= F.col("least") * percent)
+    met = (
+        postings.join(matrix, "token").where((F.col("group") <= F.col("other")) & elsewhere & alike)
+        .groupBy("doc_id", "component", "size", F.col("other").alias("group"))
+        .agg(F.count("*").alias("common"), F.min("least").alias("least"), F.max("most").alias("most"))
+    )
+    # The bound is loosest at one end of the sizes that a similar member can have.
+    smallest = F.greatest("least", F.ceil(size * percent / 100))
+    largest = F.least("most", F.floor(size * 100 / percent))
+    common = F.col("common")
+    return met.where(_enough(common, size, smallest, percent) | _enough(common, size, largest, percent)).select("doc_id", "component", "group").checkpoint()
 
 
 def _open_groups(docs: DataFrame, opened: DataFrame, members: DataFrame, percent: int, length: int) -> DataFrame:
@@ -294,7 +331,7 @@ def _compare(percent: int):
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """(doc_id, tokens) of the wanted documents, from one more scan of the texts without a shuffle of them."""
+    """(doc_id, tokens) of the wanted documents and perhaps a few others, from one more scan of the texts."""
     bits = SparkSession.getActiveSession().sparkContext.broadcast(hashed_bitmap(wanted, "doc_id"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -306,7 +343,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][low:high], lists], ["doc_id", "tokens"])
 
     found = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", F.xxhash64("doc_id").alias("doc_hash"))
-    return found.mapInArrow(collect, "doc_id long, tokens array<long>").join(wanted.distinct(), "doc_id").dropDuplicates(["doc_id"]).checkpoint()
+    return found.mapInArrow(collect, "doc_id long, tokens array<long>").checkpoint()
 
 
 def component_report(spark: SparkSession, data_dir: str) -> DataFrame:
