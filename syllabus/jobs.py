@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from . import schemas
 from .operators import cleaning
 from .plans import courses as course_reports
-from .plans import dashboard, distribution, duplicates, quality, topics, trends
+from .plans import dashboard, distribution, duplicates, prices, quality, topics, trends
 from .plans import instructors as instructor_reports
 from .plans import refresh
 from .sources import catalog
 from .streaming import catalogue as catalogue_stream
 from .streaming import incremental, scrapes
-from .sources.tables import read_instructors, read_keywords, read_listings
+from .sources.tables import read_instructors, read_keywords, read_listings, read_offers
 
 
 def clean_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -156,7 +156,7 @@ def recently_updated_courses(spark, data_dir):
 
 
 def engagement_score(spark, data_dir):
-    return instructor_reports.engagement_score(*_ci(spark, data_dir))
+    return refresh.saved_view(spark, data_dir, "engagement_score")
 
 
 def stale_courses(spark, data_dir):
@@ -164,7 +164,7 @@ def stale_courses(spark, data_dir):
 
 
 def update_history(spark, data_dir):
-    return instructor_reports.update_history(*_ci(spark, data_dir))
+    return refresh.saved_view(spark, data_dir, "update_history")
 
 
 def instructor_year_grid(spark, data_dir):
@@ -172,7 +172,7 @@ def instructor_year_grid(spark, data_dir):
 
 
 def instructor_growth(spark, data_dir):
-    return instructor_reports.instructor_growth(*_ci(spark, data_dir))
+    return refresh.saved_view(spark, data_dir, "instructor_growth")
 
 
 def enriched_courses(spark, data_dir):
@@ -213,7 +213,7 @@ def stale_course_instructors(spark, data_dir):
 
 # Keyword reports.
 def popular_keywords(spark, data_dir):
-    return topics.popular_keywords(*_ck(spark, data_dir))
+    return refresh.saved_view(spark, data_dir, "popular_keywords")
 
 
 def successful_course_keywords(spark, data_dir):
@@ -221,7 +221,7 @@ def successful_course_keywords(spark, data_dir):
 
 
 def keyword_exploration(spark, data_dir):
-    return topics.keyword_exploration(*_ck(spark, data_dir))
+    return refresh.saved_view(spark, data_dir, "keyword_exploration")
 
 
 def keyword_coverage(spark, data_dir):
@@ -433,3 +433,28 @@ def streaming_scrape_counts(spark, data_dir):
 
 def incremental_course_load(spark, data_dir):
     return incremental.incremental_course_load(spark, data_dir)
+
+
+def instructor_churn(spark, data_dir):
+    return instructor_reports.instructor_churn(*_ci(spark, data_dir))
+
+
+def keyword_rating_trend(spark, data_dir):
+    return topics.keyword_rating_trend(*_ck(spark, data_dir))
+
+
+# Reports on list prices.
+def course_price_history(spark, data_dir):
+    return catalog.save_table(prices.course_price_history(read_offers(spark, data_dir)), catalog.DEFAULT_DATABASE, "price_history")
+
+
+def price_band_summary(spark, data_dir):
+    return prices.price_band_summary(_courses(spark, data_dir), read_offers(spark, data_dir))
+
+
+def course_revenue(spark, data_dir):
+    return prices.course_revenue(*_ci(spark, data_dir), read_offers(spark, data_dir))
+
+
+def price_change_effect(spark, data_dir):
+    return prices.price_change_effect(read_listings(spark, data_dir), read_offers(spark, data_dir))

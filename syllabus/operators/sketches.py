@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from pyspark import cloudpickle
 
+from ..session import checkpoint_root
+
 # Python code of this module runs inside executors; ship it with the task
 # so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -59,6 +61,9 @@ def heavy_hitters(items: DataFrame, capacity: int) -> DataFrame:
     per_task = items.select(F.col(items.columns[0]).cast("string").alias("item")).mapInPandas(
         _summarise(capacity), _SUMMARY_SCHEMA
     )
+    # The total is read from the stored summaries, so that the items are read once.
+    checkpoint_root(items.sparkSession)
+    per_task = per_task.checkpoint()
     merged = per_task.groupBy("item").agg(F.sum("approx_count").alias("approx_count"), F.sum("seen").alias("seen"))
     total = merged.agg(F.sum("seen")).scalar()
     return merged.where(F.col("item").isNotNull()).select("item", "approx_count", total.alias("total"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, TimestampType
 
 from ..functions.text import WHITESPACE_CLASS, is_blank
 
@@ -13,14 +13,16 @@ def data_quality_summary(listings: DataFrame) -> DataFrame:
     The table is unpivoted into (column, value) pairs and counted per pair
     first; that partial aggregate removes repeats before the shuffle, and a
     second aggregate per column yields the figures. Values are compared in
-    their string form, which is exact for every column type involved.
+    their string form, timestamps as microseconds, since local times repeat when
+    clocks change. An empty table gives zeros.
     """
     string_cols = {f.name for f in listings.schema.fields if isinstance(f.dataType, StringType)}
+    instants = {f.name for f in listings.schema.fields if isinstance(f.dataType, TimestampType)}
     pairs = F.array(
         *[
             F.struct(
                 F.lit(name).alias("column_name"),
-                F.col(name).cast("string").alias("value"),
+                (F.unix_micros(name) if name in instants else F.col(name)).cast("string").alias("value"),
                 F.lit(name in string_cols).alias("is_text"),
             )
             for name in listings.columns
@@ -31,7 +33,9 @@ def data_quality_summary(listings: DataFrame) -> DataFrame:
         .groupBy("column_name", "value", "is_text")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    summary = per_value.groupBy("column_name").agg(
+    names = F.explode(F.array(*map(F.lit, listings.columns))).alias("column_name")
+    none_yet = listings.sparkSession.range(1).select(names, F.lit(None).cast("string").alias("value"), F.lit(False).alias("is_text"), F.lit(0).alias("_n"))
+    summary = per_value.unionByName(none_yet).groupBy("column_name").agg(
         F.sum("_n").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).alias("null_count"),
         F.coalesce(

@@ -7,14 +7,14 @@ stop at any point, converge to the same tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import cleaning
 from ..session import warehouse_path
 from ..sources import catalog
-from ..sources.tables import INSTRUCTORS, KEYWORDS, LISTINGS, read_declared, table_path
-from . import dashboard, instructors, topics
+from ..sources.tables import INSTRUCTORS, KEYWORDS, LISTINGS, read_declared, read_instructors, read_listings, table_path
+from . import dashboard
+from .saved_views import VIEWS, save_view
 
 RAW_LISTINGS = "listings_raw"
 RAW_INSTRUCTORS = "instructors_raw"
@@ -24,7 +24,6 @@ KEYWORDS_TABLE = "keywords"
 QUARANTINE = "listings_quarantine"
 
 VALID_LISTINGS = "listings_valid"
-VIEW_NAMES = ("popular_keywords", "engagement_score", "instructor_growth", "update_history", "keyword_exploration")
 DASHBOARD_NAMES = (
     "overview_kpis",
     "subject_performance",
@@ -77,14 +76,14 @@ def clean_catalogue_tables(spark: SparkSession, database: str = catalog.DEFAULT_
     return tuple(spark.table(catalog.qualified(database, name)) for name in (COURSES, INSTRUCTORS_TABLE, KEYWORDS_TABLE))
 
 
-def saved_views(courses: DataFrame, instructors_df: DataFrame, keywords: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "popular_keywords": topics.popular_keywords(courses, keywords),
-        "engagement_score": instructors.engagement_score(courses, instructors_df),
-        "instructor_growth": instructors.instructor_growth(courses, instructors_df),
-        "update_history": instructors.update_history(courses, instructors_df),
-        "keyword_exploration": topics.keyword_exploration(courses, keywords),
-    }
+def saved_view(spark: SparkSession, data_dir: str, name: str, database: str = catalog.DEFAULT_DATABASE) -> DataFrame:
+    """Store the clean tables that the view ``name`` reads, save the view and return its rows."""
+    store_clean_courses(read_listings(spark, data_dir), database)
+    if "{keywords}" in VIEWS[name]:
+        recreate_keywords(spark, data_dir, database)
+    else:
+        store_clean_instructors(read_instructors(spark, data_dir), database)
+    return save_view(spark, name, database)
 
 
 def dashboard_tables(courses: DataFrame, instructors_df: DataFrame, keywords: DataFrame) -> dict[str, DataFrame]:
@@ -100,17 +99,14 @@ def dashboard_tables(courses: DataFrame, instructors_df: DataFrame, keywords: Da
 
 
 def publish(spark: SparkSession, database: str = catalog.DEFAULT_DATABASE) -> DataFrame:
-    """Create or replace the five saved views over the stored clean tables."""
-    return catalog.publish_views(saved_views(*clean_catalogue_tables(spark, database)))
+    """Create or replace the five saved views over the stored clean tables; (view_name, row_count) rows."""
+    return catalog.row_counts({name: save_view(spark, name, database) for name in VIEWS}, "view_name")
 
 
 def export(spark: SparkSession, output_dir: str, database: str = catalog.DEFAULT_DATABASE) -> DataFrame:
     """Write the five views and seven dashboard tables to their folders."""
     c, i, k = clean_catalogue_tables(spark, database)
-    views = saved_views(c, i, k)
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    reports = {name: spark.table(name) for name in VIEW_NAMES}
+    reports = {name: save_view(spark, name, database) for name in VIEWS}
     reports.update(dashboard_tables(c, i, k))
     return catalog.export_reports(reports, output_dir)
 
@@ -129,14 +125,7 @@ def catalogue_refresh(spark: SparkSession, data_dir: str, database: str = catalo
     """Run the whole batch; (table_name, row_count) of every table left behind."""
     out = output_dir or default_export_dir(spark)
     build_clean_tables(spark, data_dir, database)
-    publish(spark, database)
     exported = export(spark, out, database)
     c, i, k = clean_catalogue_tables(spark, database)
-    tables = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        for name, df in ((COURSES, c), (INSTRUCTORS_TABLE, i), (KEYWORDS_TABLE, k))
-    ]
-    result = exported.select(F.col("report_name").alias("table_name"), "row_count")
-    for t in tables:
-        result = t.unionByName(result)
-    return result
+    tables = catalog.row_counts({COURSES: c, INSTRUCTORS_TABLE: i, KEYWORDS_TABLE: k}, "table_name")
+    return tables.unionByName(exported.withColumnRenamed("report_name", "table_name"))

@@ -23,6 +23,7 @@ from ..operators.keywords import (
 from ..vocab import ROLES
 from .courses import TITLE_WORDS_SQL_CTE, word_counts
 from .ordering import asc, desc
+from .saved_views import analysis
 
 # DuckDB form of the matching rule, shared by the reference queries below.
 _MATCH_SQL = "contains(lower(C.courses_title), lower(K.keyword))"
@@ -33,12 +34,7 @@ M AS (SELECT C.*, K.keyword FROM C JOIN K ON {_MATCH_SQL} WHERE C.courses_title
 
 def popular_keywords(courses: DataFrame, keywords: DataFrame) -> DataFrame:
     """Matching courses per creation year and keyword, latest year first."""
-    return (
-        match_keywords(courses.select("course_id", "courses_title", "created_date"), keywords)
-        .groupBy(F.year("created_date").alias("year"), "keyword")
-        .agg(F.count(F.lit(1)).alias("course_count"))
-        .orderBy(desc("year"))
-    )
+    return analysis("popular_keywords", courses=courses, keywords=keywords)
 
 
 POPULAR_KEYWORDS_SQL = CLEAN_TABLES_SQL + MATCHES_SQL_CTE + """
@@ -84,7 +80,7 @@ GROUP BY 1 ORDER BY 2 DESC
 
 
 def keyword_figures(courses: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Keyword exploration plus ``rating_mean_exact``, the decimal mean used for ranking.
+    """The figures of ``keyword_exploration`` plus ``rating_mean_exact``, the decimal mean used for ranking.
 
     ``average_rating`` is that exact mean as a double, so keywords whose true
     means are equal report the same value however the rows were partitioned.
@@ -112,7 +108,7 @@ def keyword_figures(courses: DataFrame, keywords: DataFrame) -> DataFrame:
 
 def keyword_exploration(courses: DataFrame, keywords: DataFrame) -> DataFrame:
     """Per keyword: reviews, mean rating and mean hours of matching courses with hours."""
-    return keyword_figures(courses, keywords).drop("rating_mean_exact")
+    return analysis("keyword_exploration", courses=courses, keywords=keywords)
 
 
 KEYWORD_EXPLORATION_SQL = CLEAN_TABLES_SQL + MATCHES_SQL_CTE + """
@@ -232,23 +228,24 @@ FROM M a JOIN M b ON a.course_id = b.course_id AND a.keyword < b.keyword GROUP B
 
 
 def instructor_keyword_specialization(courses: DataFrame, instructors: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Each instructor's most frequent keyword and its share of their courses."""
-    known = courses.join(
-        instructors.select(F.col("instructor_id").alias("instructors_id")), "instructors_id", "left_semi"
-    )
-    totals = known.groupBy("instructors_id").agg(F.count(F.lit(1)).alias("_total"))
+    """Each instructor's most frequent keyword and its share of their courses.
+
+    Courses are counted before anything is grouped by instructor alone, so that an
+    instructor with very many courses brings one row per keyword.
+    """
+    totals = courses.groupBy("instructors_id").agg(F.count(F.lit(1)).alias("_total"))
     per_kw = (
-        match_keywords(known.select("course_id", "courses_title", "instructors_id"), keywords)
+        match_keywords(courses.select("course_id", "courses_title", "instructors_id"), keywords)
         .groupBy("instructors_id", "keyword")
         .agg(F.count(F.lit(1)).alias("keyword_courses"))
     )
-    w = Window.partitionBy("instructors_id").orderBy(F.col("keyword_courses").desc(), F.col("keyword").asc())
-    best = per_kw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return best.join(totals, "instructors_id").select(
+    best = per_kw.groupBy("instructors_id").agg(F.min(F.struct((-F.col("keyword_courses")).alias("rank"), "keyword", "keyword_courses")).alias("best"))
+    known = instructors.select(F.col("instructor_id").alias("instructors_id"))
+    return best.join(totals, "instructors_id").join(known, "instructors_id", "left_semi").select(
         F.col("instructors_id").alias("instructor_id"),
-        F.col("keyword").alias("top_keyword"),
-        "keyword_courses",
-        (F.col("keyword_courses") / F.col("_total")).alias("share"),
+        F.col("best.keyword").alias("top_keyword"),
+        "best.keyword_courses",
+        (F.col("best.keyword_courses") / F.col("_total")).alias("share"),
     )
 
 
@@ -352,3 +349,24 @@ def approx_rating_quantiles_by_keyword(courses: DataFrame, keywords: DataFrame,
             F.col("_q")[1].alias("approx_p90"),
         )
     )
+
+
+def keyword_rating_trend(courses: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Mean rating per keyword and creation year, beside that of the year before."""
+    rated = courses.where(F.col("rating").isNotNull() & F.col("created_date").isNotNull())
+    by_year = (
+        match_keywords(rated.select("course_id", "courses_title", "rating", "created_date"), keywords)
+        .groupBy("keyword", F.year("created_date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("rated_courses"), F.avg("rating").alias("mean_rating"))
+    )
+    year_before = Window.partitionBy("keyword").orderBy("year").rangeBetween(-1, -1)
+    return by_year.withColumn("previous_mean_rating", F.max("mean_rating").over(year_before))
+
+
+KEYWORD_RATING_TREND_SQL = CLEAN_TABLES_SQL + MATCHES_SQL_CTE + """,
+Y AS (
+    SELECT keyword, CAST(year(created_date) AS INTEGER) AS year, count(*) AS rated_courses, avg(rating) AS mean_rating
+    FROM M WHERE rating IS NOT NULL AND created_date IS NOT NULL GROUP BY ALL
+)
+SELECT Y.*, P.mean_rating AS previous_mean_rating FROM Y LEFT JOIN Y P ON P.keyword = Y.keyword AND P.year = Y.year - 1
+"""

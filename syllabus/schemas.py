@@ -38,6 +38,17 @@ INSTRUCTORS_RAW = StructType(
     ]
 )
 
+# List prices and categories as seen on the shop's pages: one row per sighting.
+OFFERS_RAW = StructType(
+    [
+        StructField("course_id", LongType()),
+        StructField("category", StringType()),
+        StructField("list_price", StringType()),
+        StructField("seen_at", TimestampType()),
+        StructField("offer_seq", LongType()),
+    ]
+)
+
 # The keyword lookup table.
 KEYWORDS = StructType([StructField("keyword", StringType())])
 

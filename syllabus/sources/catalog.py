@@ -5,6 +5,8 @@ an earlier run left behind (overwrite, or drop and recreate), so rerunning a
 job, or a whole refresh stopped midway, ends in the same state.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,17 +86,10 @@ def write_clustered(courses: DataFrame, database: str = DEFAULT_DATABASE, table:
     return spark.table(qualified(database, table))
 
 
-def publish_views(views: dict[str, DataFrame]) -> DataFrame:
-    """Create or replace one temporary view per entry; (view_name, row_count) rows."""
-    counts = []
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-        spark = df.sparkSession
-        counts.append(spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+def row_counts(tables: dict[str, DataFrame], name_column: str) -> DataFrame:
+    """One row for each entry: its name and its number of rows."""
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(name_column), "row_count") for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def export_reports(reports: dict[str, DataFrame], output_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -106,13 +101,4 @@ def export_reports(reports: dict[str, DataFrame], output_dir: str, fmt: str = "p
     base = output_dir.rstrip("/")
     for name, df in reports.items():
         df.write.mode("overwrite").format(fmt).save(f"{base}/{name}")
-    counts = [
-        spark.read.format(fmt).load(f"{base}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("report_name"), "row_count"
-        )
-        for name in reports
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return row_counts({name: spark.read.format(fmt).load(f"{base}/{name}") for name in reports}, "report_name")

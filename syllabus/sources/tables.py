@@ -14,6 +14,7 @@ from .. import schemas
 LISTINGS = "course_listings"
 INSTRUCTORS = "instructor_profiles"
 KEYWORDS = "topic_keywords"
+OFFERS = "course_offers"
 
 
 class SchemaMismatch(ValueError):
@@ -57,3 +58,7 @@ def read_instructors(spark: SparkSession, data_dir: str, verify: bool = False) -
 
 def read_keywords(spark: SparkSession, data_dir: str, verify: bool = False) -> DataFrame:
     return read_declared(spark, table_path(data_dir, KEYWORDS), schemas.KEYWORDS, verify)
+
+
+def read_offers(spark: SparkSession, data_dir: str, verify: bool = False) -> DataFrame:
+    return read_declared(spark, table_path(data_dir, OFFERS), schemas.OFFERS_RAW, verify)

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-VIEWS = ("course_listings", "instructor_profiles", "topic_keywords")
+VIEWS = ("course_listings", "instructor_profiles", "topic_keywords", "course_offers")
 
 
 def duckdb_rows(data_dir: str, sql: str):

@@ -12,6 +12,9 @@ from syllabus import schemas
 from syllabus.functions.means import exact_mean
 from syllabus.operators.keywords import match_keywords_broadcast, match_keywords_by_ngrams
 from syllabus.plans import refresh
+from syllabus.plans.quality import data_quality_summary
+from syllabus.plans.saved_views import VIEWS
+from syllabus.sources.catalog import save_table
 from syllabus.sources.tables import SchemaMismatch, read_declared, read_listings
 from syllabus.streaming.incremental import incremental_course_load
 
@@ -85,3 +88,34 @@ def test_rows_that_pass_validation_are_stored(spark):
     assert passed.columns == listings.columns
     assert passed.exceptAll(listings.join(failed, "load_seq", "left_anti").select(listings.columns)).isEmpty()
     assert passed.select(F.count_distinct("load_seq")).first()[0] + failed.distinct().count() == listings.select("load_seq").distinct().count()
+
+
+def test_views_follow_their_tables_in_every_session(spark):
+    courses = spark.createDataFrame([(1, "Baking", 5)], "course_id long, courses_title string, num_reviews long")
+    rest = "cast(4.5 as double) as rating", "cast(2 as double) as duration_hours", "date'2020-01-01' as created_date", "date'2020-01-01' as last_update_date", "cast(1 as long) as instructors_id"
+    save_table(courses.selectExpr("*", *rest), "viewed", "courses")
+    save_table(spark.createDataFrame([(1, "Ann Lee", None)], schemas.INSTRUCTORS), "viewed", "instructors")
+    save_table(spark.createDataFrame([("bak",), ("",), ("baking!",)], schemas.KEYWORDS), "viewed", "keywords")
+    found = {r.view_name: r.row_count for r in refresh.publish(spark, "viewed").collect()}
+    assert found == {"popular_keywords": 2, "keyword_exploration": 2, "engagement_score": 0, "update_history": 1, "instructor_growth": 0}
+    more = courses.union(spark.createDataFrame([(2, "More baking", 8), (3, None, 0)], courses.schema))
+    save_table(more.selectExpr("*", *rest), "viewed", "courses")
+    other = spark.newSession()
+    assert other.table("viewed.update_history").count() == 3
+    assert {(r.keyword, r.course_count) for r in other.table("viewed.popular_keywords").collect()} == {("bak", 2), ("", 2)}
+
+
+def test_exported_reports_read_back_equal(spark, scratch_dir):
+    refresh.build_clean_tables(spark, data_dir("sf0.001"), "exported")
+    counts = {r.report_name: r.row_count for r in refresh.export(spark, scratch_dir, "exported").collect()}
+    assert len(counts) == 12
+    for name in VIEWS:
+        stored = spark.read.parquet(f"{scratch_dir}/{name}")
+        assert stored.count() == counts[name] > 0
+        columns = [F.round(c, 6).alias(c) if kind == "double" else F.col(c) for c, kind in stored.dtypes]
+        assert stored.select(columns).exceptAll(spark.table(f"exported.{name}").select(columns)).isEmpty()
+
+
+def test_quality_of_an_empty_table(spark):
+    rows = data_quality_summary(spark.createDataFrame([], schemas.LISTINGS_RAW)).collect()
+    assert [tuple(r) for r in rows] == [(name, 0, 0, 0, 0) for name in schemas.LISTINGS_RAW.names]
