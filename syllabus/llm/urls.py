@@ -2,9 +2,9 @@
 
 A URL becomes a short set of tokens: the last labels of its host, its first path
 folders and the names of its query fields. FP-growth finds token combinations
-that mostly occur in URLs labelled as bad. Rules of enough support and confidence
-are kept in an inverted index, which lists each rule under its first token. A URL
-is blocked if it holds all tokens of a rule.
+that mostly occur in URLs labelled as bad. A rule needs the same number of bad URLs
+in a table of any size. Each rule is looked up by its rarest token, and a URL is
+blocked if it holds all tokens of a rule.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syllabus.session import checkpoint_root
+
 #: (verdict, host, path): a rule holds for its host with all subdomains, and for paths that start like its own.
 RULES = (
     ("allow", "com", "/"),
@@ -23,11 +25,10 @@ RULES = (
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 )
-MIN_SUPPORT = 0.005
+#: Bad URLs that prove a rule.
 MIN_URLS = 20
 MIN_CONFIDENCE = 0.8
 HOST_LABELS, PATH_FOLDERS, QUERY_NAMES = 4, 3, 4
-_BAD = "bad"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -52,20 +53,39 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.coalesce(named, F.array().cast("array<string>")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Token combinations (``tokens``) that lead to bad URLs, with ``confidence`` and ``support``.
+def mine_rules(labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Token combinations (``tokens``) that lead to bad URLs, with ``confidence`` and ``bad_urls``.
 
     ``labelled`` has ``url`` and the boolean ``bad``; rows with a null in either are
-    left out. ``support`` is the share of all labelled URLs that hold the tokens and
-    are bad. Without labelled rows there are no rules.
+    left out. ``tokens`` lists sets of tokens, rarest first: a URL fits if it holds one
+    token of each set. The tokens of a set occur in the same labelled URLs. ``bad_urls``
+    counts the bad URLs that fit. Combinations that only add tokens to one that is a
+    rule by itself are left out. Without labelled rows there are no rules.
     """
+    checkpoint_root(labelled.sparkSession)
     rows = labelled.where(F.col("url").isNotNull() & F.col("bad").isNotNull())
-    tokens = url_tokens(F.col("url"))
-    items = rows.select(F.when(F.col("bad"), F.concat(tokens, F.array(F.lit(_BAD)))).otherwise(tokens).alias("items"))
-    # In a small table, a share could be reached by a few URLs, which prove nothing.
-    least = min(1.0, max(min_support, MIN_URLS / max(items.count(), 1)))
-    found = FPGrowth(itemsCol="items", minSupport=least, minConfidence=min_confidence).fit(items).associationRules
-    return found.where(F.col("consequent") == F.array(F.lit(_BAD))).select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
+    rows = rows.select(F.monotonically_increasing_id().alias("row"), "bad", url_tokens(F.col("url")).alias("tokens")).checkpoint()
+    held = rows.select("row", "bad", F.explode("tokens").alias("token"))
+    # No rule holds a token of fewer bad URLs. Tokens of the same URLs have the same
+    # sum and are one item, as n of them would make 2^n combinations.
+    same = F.sum(F.xxhash64("row").cast("decimal(20,0)")).alias("same")
+    counts = held.groupBy("token").agg(F.count("*").alias("urls"), F.count_if("bad").alias("bad_urls"), same).where(F.col("bad_urls") >= min_urls)
+    items = counts.groupBy("urls", "bad_urls", "same").agg(F.array_sort(F.collect_list("token")).alias("names")).withColumn("confidence", F.col("bad_urls") / F.col("urls"))
+    alone = items.where(F.col("confidence") >= min_confidence).select(F.array("names").alias("tokens"), "confidence", "bad_urls")
+    mixed = items.where(F.col("confidence") < min_confidence).select(F.struct("urls", "names").alias("item"), F.explode("names").alias("token"))
+    # The item of all bad URLs; it has no names.
+    bad = F.struct(F.lit(0).cast("long").alias("urls"), F.array().cast("array<string>").alias("names"))
+    baskets = held.join(mixed, "token").groupBy("row", "bad").agg(F.collect_set("item").alias("items"))
+    baskets = baskets.select(F.when(F.col("bad"), F.array_append("items", bad)).otherwise(F.col("items")).alias("items")).checkpoint()
+    total = baskets.count()
+    if not total:
+        return alone
+    # FP-growth rounds up to whole URLs; half a URL less keeps it from one too many.
+    found = FPGrowth(itemsCol="items", minSupport=(min_urls - 0.5) / total, minConfidence=min_confidence).fit(baskets).associationRules
+    together = found.where(F.col("consequent")[0]["urls"] == 0).select(
+        F.transform(F.array_sort("antecedent"), lambda item: item["names"]).alias("tokens"), "confidence", F.round(F.col("support") * total).cast("long").alias("bad_urls")
+    )
+    return alone.unionByName(together)
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
@@ -76,22 +96,19 @@ def judge_urls(pages: DataFrame, mined: DataFrame, rules: tuple[tuple[str, str,
     and null ones too. Other columns are dropped, and repeated rows stay repeated.
     """
     host, path = host_and_path(F.col("url"))
-    urls = pages.select(F.col("page_id").cast("long").alias("page_id"), host.alias("host"), path.alias("path"), url_tokens(F.col("url")).alias("tokens"))
-    # One row: each combination is listed under its first token.
-    index = (
-        mined.groupBy(F.element_at("tokens", 1).alias("first")).agg(F.collect_list("tokens").alias("listed"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("first", "listed"))).alias("index"))
-    )
-    listed = F.flatten(F.transform("tokens", lambda token: F.coalesce(F.element_at("index", token), F.array().cast("array<array<string>>"))))
-    blocked = F.exists(listed, lambda rule: F.size(F.array_except(rule, F.col("tokens"))) == 0)
+    urls = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").alias("url"), host.alias("host"), path.alias("path"))
+    listed = mined.select(F.explode(F.element_at("tokens", 1)).alias("token"), F.col("tokens").alias("rule"))
+    asked = urls.select("url").distinct().withColumn("tokens", url_tokens(F.col("url"))).withColumn("token", F.explode("tokens"))
+    holds_all = F.forall("rule", lambda names: F.arrays_overlap(names, F.col("tokens")))
+    blocked = asked.join(listed, "token").where(holds_all).select("url", F.lit("block").alias("mined")).distinct()
     fits = [
         F.when(((F.col("host") == of) | F.col("host").endswith(f".{of}")) & F.col("path").startswith(start), F.struct(F.lit(of + start).alias("rule"), F.lit(verdict).alias("verdict")))
         for verdict, of, start in sorted(rules, key=lambda rule: -len(rule[1] + rule[2]))
     ]
     return (
-        urls.withColumn("index", index.scalar())
+        urls.join(blocked, "url", "left")
         .withColumn("fixed", F.coalesce(*fits))
-        .select("page_id", "host", "path", F.col("fixed.rule").alias("rule"), F.coalesce("fixed.verdict", F.when(blocked, "block").otherwise("allow")).alias("verdict"))
+        .select("page_id", "host", "path", F.col("fixed.rule").alias("rule"), F.coalesce("fixed.verdict", "mined", F.lit("allow")).alias("verdict"))
     )
 
 

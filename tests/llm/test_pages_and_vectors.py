@@ -50,6 +50,23 @@ def test_mined_rules_and_fixed_rules(spark):
     assert none.isEmpty() and judge_urls(pages, none).count() == len(asked)
 
 
+def verdicts(spark, labelled, asked):
+    mined = mine_rules(spark.createDataFrame(labelled, "url string, bad boolean"))
+    pages = spark.createDataFrame(list(enumerate(asked)), "page_id long, url string")
+    return [row.verdict for row in judge_urls(pages, mined).orderBy("page_id").collect()]
+
+
+def test_twenty_bad_urls_prove_a_rule_in_a_table_of_any_size(spark):
+    # Addresses and labels made up for this test.
+    good = [(f"http://fine.org/news/{i}", False) for i in range(12_000)]
+    few = [(f"http://worst.org/{i}", True) for i in range(20)] + [(f"http://unproved.org/{i}", True) for i in range(19)]
+    # Fields that always occur together, on a site that is bad in one folder only.
+    fields = "&".join(f"{a}{b}=1" for a in "abcdef" for b in "uvwxyz")
+    mixed = [(f"http://shop.org/{'win' if i % 2 else 'buy'}/?{fields}", i % 2 == 1) for i in range(60)] + [("http://fine.org/win/", False)] * 40
+    asked = ["http://worst.org/new", "http://unproved.org/new", "http://fine.org/new", f"http://shop.org/win/?{fields}", "http://shop.org/buy/", "http://fine.org/win/"]
+    assert verdicts(spark, good + few + mixed, asked) == ["block", "allow", "allow", "block", "allow", "allow"]
+
+
 def vectors(spark, rows: int):
     """Clustered vectors with copies, and rows that can't be compared."""
     rng = np.random.default_rng(2)
