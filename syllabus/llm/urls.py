@@ -1,7 +1,7 @@
 """URL filter: a list of fixed rules, and association rules mined from labelled URLs.
 
-A URL becomes a short set of tokens: the last labels of its host, its first path
-folders and the names of its query fields. FP-growth finds token combinations
+A URL becomes a set of tokens: the labels of its host, its path folders and the
+names of its query fields. FP-growth finds token combinations
 that mostly occur in URLs labelled as bad. A rule needs the same number of bad URLs
 in a table of any size. Each rule is looked up by its rarest token, and a URL is
 blocked if it holds all tokens of a rule.
@@ -28,7 +28,6 @@ RULES = (
 #: Bad URLs that prove a rule.
 MIN_URLS = 20
 MIN_CONFIDENCE = 0.8
-HOST_LABELS, PATH_FOLDERS, QUERY_NAMES = 4, 3, 4
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -39,17 +38,17 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def url_tokens(url: Column) -> Column:
-    """Distinct tokens of a URL, without numbers, which name single pages."""
+    """Distinct tokens of a whole URL. Folders and fields that are numbers name single pages and are left out."""
     host, path = host_and_path(url)
-    labels = F.slice(F.reverse(F.split(host, r"\.")), 1, HOST_LABELS)
-    folders = F.slice(F.split(F.ltrim(path, F.lit("/")), "/"), 1, PATH_FOLDERS)
-    fields = F.slice(F.regexp_extract_all(url, F.lit(r"[?&]([^=&#]+)"), 1), 1, QUERY_NAMES)
+    labels = F.split(host, r"\.")
+    folders = F.split(path, "/")
+    fields = F.regexp_extract_all(url, F.lit(r"[?&]([^=&#]+)"), 1)
 
     def marked(kind: str, part: Column) -> Column:
         return F.transform(part, lambda token: F.concat(F.lit(kind), token))
 
     tokens = F.concat(marked("host:", labels), marked("path:", folders), marked("query:", fields))
-    named = F.filter(tokens, lambda token: token.rlike(r"^\w+:\D+$"))
+    named = F.filter(tokens, lambda token: ~token.rlike(r"^(host:|(path|query):\d*)\z"))
     return F.array_distinct(F.coalesce(named, F.array().cast("array<string>")))
 
 

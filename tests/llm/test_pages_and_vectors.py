@@ -67,6 +67,14 @@ def test_twenty_bad_urls_prove_a_rule_in_a_table_of_any_size(spark):
     assert verdicts(spark, good + few + mixed, asked) == ["block", "allow", "allow", "block", "allow", "allow"]
 
 
+def test_every_part_of_a_url_can_prove_it_bad(spark):
+    # Addresses and labels made up for this test.
+    parts = ["http://casino24.a.b.example.org/{}", "http://10.9.8.7/{}", "http://fine.org/a/b/c/win/{}", "http://fine.org/a/b/c/top10/{}", "http://fine.org/{}?a=1&b=1&c=1&d=1&spin2=1"]
+    good = ["http://new.a.b.example.org/{}", "http://10.9.8.6/{}", "http://10.9.5.7/{}", "http://fine.org/a/b/c/{}", "http://fine.org/{}?a=1&b=1&c=1&d=1"]
+    labelled = [(url.format(i), url in parts) for url in parts + good for i in range(25)]
+    assert verdicts(spark, labelled, [url.format("new") for url in parts + good]) == ["block"] * 5 + ["allow"] * 5
+
+
 def vectors(spark, rows: int):
     """Clustered vectors with copies, and rows that can't be compared."""
     rng = np.random.default_rng(2)
