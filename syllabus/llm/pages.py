@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 #: Elements that never hold main text.
 SIDE = RAW | {"head", "nav", "header", "footer", "aside", "form", "button", "select", "svg", "menu", "dialog", "object", "canvas", "audio", "video"}
-#: Words in ``class``, ``id`` or ``role`` that mark such parts where the element doesn't.
-SIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|login|masthead|menu|modal"
-    r"|nav\w*|newsletter|notice|popup|promo\w*|related|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])"
+_SIDE_WORD = (
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|login|masthead|menu|modal"
+    r"|nav[a-z]*|newsletter|notice|popup|promo[a-z]*|related|search|share|sharing|sidebar|signup|social|sponsor[a-z]*|subscribe|toolbar|widget)"
 )
+_PLACE = r"(?:bottom|global|left|main|mobile|page|primary|right|secondary|site|top)"
+#: Names in ``class``, ``id`` or ``role`` that mark such parts where the element doesn't, as in ``sidebar`` and ``site-footer``, but not ``no-sidebar``.
+SIDE_NAME = re.compile(rf"(?:{_PLACE}[_-])*{_SIDE_WORD}(?:[_-](?:{_SIDE_WORD}|{_PLACE}))*")
 #: Elements inside a line of text; they don't end a block.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
@@ -39,6 +41,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 SIBLINGS = [{"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
 #: Elements that hold a whole article, and those that lay out a page. Text is smoothed within them.
 ARTICLE, LAYOUT = {"article", "main"}, {"div", "section", "td"}
+#: Elements whose own names never make them a side part.
+NEVER_SIDE = ARTICLE | {"html", "body"}
 #: Paths with less than this part of the best path's value are left out.
 THRESHOLD = 0.2
 
@@ -49,7 +53,7 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：]")
 
 def main_text(page: str | None) -> str:
     """The article of a page: one line for each block of text, character references decoded."""
-    blocks = list(_blocks(page or ""))
+    blocks = _without_side_parts(list(_blocks(page or "")))
     best = _path_values(blocks)
     if not best:
         return ""
@@ -57,17 +61,36 @@ def main_text(page: str | None) -> str:
     return "\n".join(text for path, text in blocks if best[path] >= least)
 
 
-def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """Path and text of each block outside the side parts, in page order."""
-    stack: list[tuple[str, bool]] = []
+def _without_side_parts(blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]]) -> list[tuple[tuple[str, ...], str]]:
+    """Path and text of the blocks that no element with a side name holds.
+
+    A name doesn't count on an element with more than half of the page's text, which
+    may be named after its layout. It does if only others hold an article: then long
+    comments, or an advertisement beside a short text, are what they are called.
+    """
+    sizes: dict[int, int] = defaultdict(int)
+    for _, marked, text in blocks:
+        for element in marked:
+            sizes[element] += len(text)
+    half = sum(len(text) for *_, text in blocks) / 2
+    large = {element for element, size in sizes.items() if size > half}
+    articles = [set(marked) for path, marked, _ in blocks if not ARTICLE.isdisjoint(path) and large.issuperset(marked)] if large else []
+    if articles:
+        large &= set().union(*articles)
+    return [(path, text) for path, marked, text in blocks if large.issuperset(marked)]
+
+
+def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
+    """Path, elements with a side name, and text of each block outside the side elements, in page order."""
+    stack: list[tuple[str, bool, tuple[int, ...]]] = []
     pieces: list[str] = []
     at, end = 0, len(page)
 
-    def block() -> Iterator[tuple[tuple[str, ...], str]]:
+    def block() -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            yield tuple(name for name, _ in stack), text
+            yield tuple(name for name, *_ in stack), stack[-1][2] if stack else (), text
 
     while at < end:
         tag = _TAG.search(page, at)
@@ -101,8 +124,10 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             at = close.end() if close else end
             continue
         if not tag[3].endswith("/"):
-            marks = " ".join("".join(found) for found in _NAMES.findall(tag[3])).lower() if tag[3] and name not in ("html", "body") else ""
-            stack.append((name, side or name in SIDE or bool(SIDE_WORDS.search(marks))))
+            marked = stack[-1][2] if stack and name != "main" else ()
+            if tag[3] and name not in NEVER_SIDE and any(SIDE_NAME.fullmatch(word) for found in _NAMES.findall(tag[3]) for word in "".join(found).lower().split()):
+                marked += (at,)
+            stack.append((name, side or name in SIDE, marked))
     yield from block()
 
 

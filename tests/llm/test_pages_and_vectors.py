@@ -22,6 +22,16 @@ def test_main_text_leaves_out_all_other_parts():
     assert len(main_text("<p>" + "long text, " * 100_000)) == 1_099_999
 
 
+def test_names_of_a_layout_do_not_hide_the_text():
+    text = "A long text, with a few marks. " * 9
+    wrappers = ['div class="content has-sidebar"', 'main class="no-sidebar"', 'article class="post category-social tag-search"', 'article class="header"', 'div class="right-sidebar"', 'div id="search"']
+    for wrapper in wrappers:
+        page = f'<body><div class="site-footer menu">Menu, more.</div><{wrapper}><p>{text}</p><div class="share">Share it, now.</div></{wrapper.split()[0]}></body>'
+        assert main_text(page) == text.strip()
+    assert main_text(f'<div class="widget"><main><p>Short.</p></main></div><div id="comments"><p>{text}</p></div>') == "Short."
+    assert main_text(f'<div class="ad">{text}</div><article><p>Short.</p></article>') == "Short."
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", PAGE, 0), (1, "u", PAGE, 0), (2, None, None, 0)]
     found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, text int"))
