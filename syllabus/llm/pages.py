@@ -3,7 +3,8 @@
 Each piece of text belongs to the path of elements above it. For every path the
 text length and the number of punctuation marks are added up and divided by the
 number of its pieces. Both ratios are smoothed with the best ones of the same
-article or layout element, fused, and paths far below the best are left out.
+article, or of the element with most text where no article has it. They are fused,
+and paths far below the best are left out.
 Elements that never hold main text (menus, forms, scripts and the like) don't take
 part.
 """
@@ -15,6 +16,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -51,50 +53,60 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：]")
 
 
+class _Block(NamedTuple):
+    """A piece of text with the names and places of the elements above it, and the places of those with a side name."""
+
+    path: tuple[str, ...]
+    places: tuple[int, ...]
+    marked: tuple[int, ...]
+    text: str
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: one line for each block of text, character references decoded."""
     blocks = _without_side_parts(list(_blocks(page or "")))
-    best = _path_values(blocks)
-    if not best:
+    if not blocks:
         return ""
-    least = THRESHOLD * max(best.values())
-    return "\n".join(text for path, text in blocks if best[path] >= least)
+    containers = _containers(blocks)
+    values = _path_values(containers, blocks)
+    least = THRESHOLD * max(values.values())
+    return "\n".join(block.text for container, block in zip(containers, blocks) if values[container, block.path] >= least)
 
 
-def _without_side_parts(blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]]) -> list[tuple[tuple[str, ...], str]]:
-    """Path and text of the blocks that no element with a side name holds.
+def _without_side_parts(blocks: list[_Block]) -> list[_Block]:
+    """The blocks that no element with a side name holds.
 
     A name doesn't count on an element with more than half of the page's text, which
     may be named after its layout. It does if only others hold an article: then long
     comments, or an advertisement beside a short text, are what they are called.
     """
     sizes: dict[int, int] = defaultdict(int)
-    for _, marked, text in blocks:
-        for element in marked:
-            sizes[element] += len(text)
-    half = sum(len(text) for *_, text in blocks) / 2
+    for block in blocks:
+        for element in block.marked:
+            sizes[element] += len(block.text)
+    half = sum(len(block.text) for block in blocks) / 2
     large = {element for element, size in sizes.items() if size > half}
-    articles = [set(marked) for path, marked, _ in blocks if not ARTICLE.isdisjoint(path) and large.issuperset(marked)] if large else []
+    articles = [set(block.marked) for block in blocks if not ARTICLE.isdisjoint(block.path) and large.issuperset(block.marked)] if large else []
     if articles:
         large &= set().union(*articles)
-    return [(path, text) for path, marked, text in blocks if large.issuperset(marked)]
+    return [block for block in blocks if large.issuperset(block.marked)]
 
 
-def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
-    """Path, elements with a side name, and text of each block outside the side elements, in page order."""
-    stack: list[tuple[str, bool, tuple[int, ...]]] = []
+def _blocks(page: str) -> Iterator[_Block]:
+    """Each block of text outside the side elements, in page order."""
+    stack: list[tuple[str, int, bool, tuple[int, ...]]] = []
     pieces: list[str] = []
     at, end = 0, len(page)
 
-    def block() -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
+    def block() -> Iterator[_Block]:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            yield tuple(name for name, *_ in stack), stack[-1][2] if stack else (), text
+            yield _Block(tuple(name for name, *_ in stack), tuple(place for _, place, *_ in stack), stack[-1][3] if stack else (), text)
 
     while at < end:
         tag = _TAG.search(page, at)
-        side = bool(stack) and stack[-1][1]
+        side = bool(stack) and stack[-1][2]
         if not side:
             pieces.append(page[at : tag.start() if tag else end])
         if not tag:
@@ -118,41 +130,63 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]
         for group in SIBLINGS:
             if name in group and stack and stack[-1][0] in group:
                 stack.pop()
-        side = bool(stack) and stack[-1][1]
+        side = bool(stack) and stack[-1][2]
         if name in RAW:
             close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = close.end() if close else end
             continue
         if not tag[3].endswith("/"):
-            marked = stack[-1][2] if stack and name != "main" else ()
+            marked = stack[-1][3] if stack and name != "main" else ()
             if tag[3] and name not in NEVER_SIDE and any(SIDE_NAME.fullmatch(word) for found in _NAMES.findall(tag[3]) for word in "".join(found).lower().split()):
                 marked += (at,)
-            stack.append((name, side or name in SIDE, marked))
+            stack.append((name, at, side or name in SIDE, marked))
     yield from block()
 
 
-def _path_values(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
-    """Text and punctuation ratio of each path, smoothed with the best of its container and fused."""
-    sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text in blocks:
-        total = sums[path]
-        total[0] += len(text)
-        total[1] += len(_PUNCTUATION.findall(text))
+def _path_values(containers: list[tuple[str, ...]], blocks: list[_Block]) -> dict[tuple[tuple[str, ...], tuple[str, ...]], float]:
+    """Text and punctuation ratio of each path in its container, smoothed with the best ones there and fused."""
+    sums: dict[tuple[tuple[str, ...], tuple[str, ...]], list[int]] = defaultdict(lambda: [0, 0, 0])
+    for container, block in zip(containers, blocks):
+        total = sums[container, block.path]
+        total[0] += len(block.text)
+        total[1] += len(_PUNCTUATION.findall(block.text))
         total[2] += 1
-    ratios = {path: (length / count, 1 + marks / count) for path, (length, marks, count) in sums.items()}
-    best: dict[tuple[str, ...], tuple[float, float]] = {}
-    for path, ratio in ratios.items():
-        best[_container(path)] = max(ratio, best.get(_container(path), ratio))
-    return {path: math.sqrt(math.prod((own + top) / 2 for own, top in zip(ratio, best[_container(path)]))) for path, ratio in ratios.items()}
-
-
-def _container(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The part of a path up to its article, or else up to its last layout element."""
-    for names, places in ((ARTICLE, range(len(path))), (LAYOUT, range(len(path) - 1, -1, -1))):
-        for place in places:
-            if path[place] in names:
+    ratios = {key: (length / count, 1 + marks / count) for key, (length, marks, count) in sums.items()}
+    best: dict[tuple[str, ...], tuple[float, float]] = defaultdict(lambda: (0.0, 0.0))
+    for (container, _), ratio in ratios.items():
+        best[container] = tuple(map(max, ratio, best[container]))
+    return {key: math.sqrt(math.prod((own + top) / 2 for own, top in zip(ratio, best[key[0]]))) for key, ratio in ratios.items()}
+
+
+def _containers(blocks: list[_Block]) -> list[tuple[str, ...]]:
+    """For each block, the path of the element within which its ratios are smoothed.
+
+    That is its article. Where most text is in none, the outermost layout element with
+    more than half of that text, or else the whole page, is one container, named by an
+    empty path: short cells, items and headings belong to the paragraphs around them.
+    Other blocks have their last layout element.
+    """
+    outside = [block for block in blocks if ARTICLE.isdisjoint(block.path)]
+    half = sum(len(block.text) for block in outside) / 2
+    sizes: dict[int, int] = defaultdict(int)
+    for block in outside:
+        for name, place in zip(block.path, block.places):
+            if name in LAYOUT:
+                sizes[place] += len(block.text)
+    # Outer elements begin first.
+    area = min((place for place, size in sizes.items() if size > half), default=None)
+    mostly_outside = 4 * half > sum(len(block.text) for block in blocks)
+
+    def container(block: _Block) -> tuple[str, ...]:
+        path = block.path
+        for place, name in enumerate(path):
+            if name in ARTICLE:
                 return path[: place + 1]
-    return path
+        if mostly_outside and (area is None or area in block.places):
+            return ()
+        return next((path[: place + 1] for place in range(len(path) - 1, -1, -1) if path[place] in LAYOUT), path)
+
+    return [container(block) for block in blocks]
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

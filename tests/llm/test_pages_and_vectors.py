@@ -32,6 +32,17 @@ def test_names_of_a_layout_do_not_hide_the_text():
     assert main_text(f'<div class="ad">{text}</div><article><p>Short.</p></article>') == "Short."
 
 
+def test_short_blocks_stay_with_the_paragraphs_around_them():
+    text = ("Some words, then more, and more; so it goes on. " + "word " * 50).strip()
+    table = "<table><tr><th>Name<th>Size<tr><td>One<td>1</table>"
+    listed = "<div><h2>Points</h2><ul><li>First<li>Second</ul></div>"
+    wanted = [text, "Name", "Size", "One", "1", "Points", "First", "Second", text]
+    article = f"<p>{text}</p>{table}{listed}<p>{text}</p>"
+    for page in (f"<body><div>{article}</div></body>", article, f"<body><section><div><p>{text}</p></div>{table}{listed}<div><p>{text}</p></div></section></body>"):
+        assert main_text(page).split("\n") == wanted
+    assert main_text(f"<body><div><ul><li>Home<li>About</ul></div><div>{article}</div></body>").split("\n") == wanted
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", PAGE, 0), (1, "u", PAGE, 0), (2, None, None, 0)]
     found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, text int"))
