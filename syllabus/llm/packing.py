@@ -9,6 +9,7 @@ from which a trainer draws batches; ``sequence_id`` numbers bucket after bucket.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 #: Split pattern that belongs to the vocabulary file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+#: Lists the tokens added to the vocabulary, such as the end of a text.
+ADDED_TOKENS_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: A batch of pieces is handed to Spark at this many ids.
@@ -31,7 +34,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, longest: i
     """Cut each document's ids, ``end_id`` last, into sequences of power-of-two length up to ``longest``.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are dropped and a null text
-    counts as empty. ``tokenizer_dir`` holds the vocabulary file and defaults to
+    counts as empty. ``tokenizer_dir`` holds the vocabulary files and defaults to
     the environment variable TOKENIZER_DIR on each executor. Returns one row for
     each piece: ``doc_id``, ``start`` (ids of its document before it), ``length``,
     ``ids`` (little-endian unsigned 32-bit numbers), ``doc_tokens``,
@@ -53,7 +56,9 @@ def _encoding(folder: str):
 
     with open(os.path.join(folder, VOCABULARY_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, ADDED_TOKENS_FILE), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def piece_lengths(total: int, longest: int) -> list[int]:
@@ -83,7 +88,7 @@ def _pieces(tokenizer_dir: str | None, longest: int, end_id: int):
         waiting = 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoding.encode_ordinary(text.as_py() or "")
+                ids = encoding.encode(text.as_py() or "", allowed_special="all")
                 ids.append(end_id)
                 encoded.append(np.array(ids, "<u4").tobytes())
                 held.append((doc, piece_lengths(len(ids), longest)))

@@ -86,9 +86,11 @@ def test_components_equal_those_of_all_pairs(docs):
     assert {row.doc_id for row in kept.collect()} == set(label.values())
 
 
-def test_pieces_join_to_the_ids_of_the_public_tokenizer(docs):
+def test_pieces_join_to_the_ids_of_the_public_tokenizer(docs, spark):
     tokenizers = pytest.importorskip("tokenizers")
     plain = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    added = ["<|endoftext|>", "One text. <|endoftext|>\n\n Another<|endoftext|><|endoftext|>  end", "<|endoftext| >"]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(added, 10_000)), "doc_id long, text string"))
     texts = {row.doc_id: row.text or "" for row in docs.collect()}
     pieces = defaultdict(dict)
     rows = pack_documents(docs).collect()
