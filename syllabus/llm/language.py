@@ -182,11 +182,14 @@ def _predict(model: LanguageModel, others: list[str]):
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """Drop documents without any letter; a missing ``lang`` is filled with the prediction."""
+    """Drop documents without any letter; a missing ``lang`` is filled with the prediction.
+
+    It stays null if no document has a ``lang`` to learn from.
+    """
     model = fit_languages(docs)
-    named = predict_languages(docs, model, [F.struct("*").alias("row")])
-    fields = [F.coalesce("row.lang", "lang_pred").alias("lang") if name == "lang" else F.col(f"row.`{name}`") for name in docs.columns]
-    return named.where(F.col("lang_pred") != UNKNOWN).select(*fields)
+    named = predict_languages(docs.where(F.col("text").rlike(r"\p{L}")), model, [F.struct("*").alias("row")])
+    fields = [F.coalesce("row.lang", F.nullif("lang_pred", F.lit(UNKNOWN))).alias("lang") if name == "lang" else F.col(f"row.`{name}`") for name in docs.columns]
+    return named.select(*fields)
 
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,6 +131,14 @@ def test_language_of_texts_never_seen(spark):
     assert all(row.wanted == row.lang_pred and 0 <= row.score <= 1 for row in found)
 
 
+def test_documents_stay_where_no_language_is_known(spark):
+    rows = [(1, "some text", None), (2, "12 !?", None), (3, None, None), (4, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, keep_known_languages(docs).collect())) == [rows[0], rows[3]]
+    named = spark.createDataFrame([*rows, (5, "more text", "en")], docs.schema)
+    assert sorted(map(tuple, keep_known_languages(named).collect())) == [(1, "some text", "en"), (4, "é", "en"), (5, "more text", "en")]
+
+
 def test_only_conversations_that_none_continues_are_rendered(spark):
     # Chat turns made up for this test.
     talk = [("user", "hi"), ("assistant", "hello"), ("user", None)]
