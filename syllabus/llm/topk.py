@@ -37,7 +37,9 @@ def top_products(embeddings: DataFrame, query_ids, count: int = 5) -> DataFrame:
     pivots = _pivots(sample_vectors(whole, SAMPLE_ROWS))
     placed = whole.mapInArrow(_assign(pivots), "vec_id long, vector array<double>, group int, distance double").checkpoint()
     inner = Window.partitionBy("group").orderBy("distance")
-    innermost = placed.select("group", "distance").withColumn("place", F.row_number().over(inner)).where(F.col("place") <= count + 1)
+    # Repeated rows are one candidate, so they count once towards the bound.
+    once = placed.groupBy("vec_id").agg(F.min(F.struct("distance", "group")).alias("nearest")).select("nearest.*")
+    innermost = once.withColumn("place", F.row_number().over(inner)).where(F.col("place") <= count + 1)
     cells = placed.groupBy("group").agg(F.max("distance").alias("radius"))
     # One row for each pivot, with a few distances.
     summary = innermost.groupBy("group").agg(F.sort_array(F.collect_list("distance")).alias("inner")).join(cells, "group").collect()

@@ -120,6 +120,13 @@ def test_top_products_equal_brute_force(spark):
     assert top_products(table.where("vec_id < 0"), F.col("vec_id") == 0).isEmpty()
 
 
+def test_repeated_rows_count_once_in_top_products(spark):
+    _, table = vectors(spark, 600)
+    eight_times = table.join(spark.range(8).select(F.col("id").alias("copy")))
+    found, wanted = (sorted(map(tuple, top_products(rows, F.col("vec_id") % 10 == 0).collect())) for rows in (eight_times, table))
+    assert len(wanted) == 300 and found == wanted
+
+
 def test_neighbours_are_mostly_found(spark):
     good, table = vectors(spark, 1500)
     made = np.stack([*good.values()])
