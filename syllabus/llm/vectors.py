@@ -41,9 +41,11 @@ def matrix(vectors: pa.Array) -> np.ndarray:
 
 def sample_vectors(vectors: DataFrame, rows: int) -> np.ndarray:
     """A fixed sample of distinct vectors, at most ``rows``, in the order of their hash."""
-    chosen = vectors.select("vector", F.xxhash64("vector").alias("turn")).orderBy("turn").limit(4 * rows).toArrow()
-    turns, first = np.unique(chosen["turn"].to_numpy(), return_index=True)
-    return matrix(chosen["vector"].combine_chunks().take(pa.array(first[:rows])))
+    hashed = vectors.select("vector", F.xxhash64("vector").alias("turn"))
+    # Copies are removed before the limit, and only hashes are compared for it.
+    last = hashed.select("turn").distinct().orderBy("turn").limit(rows).agg(F.max("turn")).scalar()
+    chosen = hashed.where(F.col("turn") <= last).dropDuplicates(["turn"]).toArrow()
+    return matrix(chosen["vector"].combine_chunks().take(pa.array(np.argsort(chosen["turn"].to_numpy()))))
 
 
 def nearest_in_groups(grouped: DataFrame, routed: DataFrame, count: int, closeness: Closeness, exact: Closeness) -> DataFrame:

@@ -7,6 +7,7 @@ from syllabus.llm.neighbours import approximate_neighbours
 from syllabus.llm.pages import extract_pages, main_text
 from syllabus.llm.topk import top_products
 from syllabus.llm.urls import judge_urls, mine_rules
+from syllabus.llm.vectors import sample_vectors
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body class="sidebar-left">
 <header><h1>Site</h1></header><nav><ul><li><a href="/x">Menu</a></li></ul></nav><!-- <p>no</p> --><div class="cookie notice">Accept?</div>
@@ -106,6 +107,12 @@ def vectors(spark, rows: int):
     return good, spark.createDataFrame([*((i, v.tolist()) for i, v in good.items()), (0, good[0].tolist()), *odd], "vec_id long, embedding array<float>")
 
 
+def test_copies_take_no_place_in_the_sample(spark):
+    copies = spark.range(3000).select(F.array((F.col("id") % 30).cast("double")).alias("vector"))
+    assert len({*sample_vectors(copies, 20)[:, 0]}) == 20
+    assert len(sample_vectors(copies, 50)) == 30 and len(sample_vectors(copies.limit(0), 5)) == 0
+
+
 def test_top_products_equal_brute_force(spark):
     good, table = vectors(spark, 1500)
     whole = np.floor(256 * np.stack([*good.values()]))
