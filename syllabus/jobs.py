@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from . import schemas
 from .operators import cleaning
+from .plans import categories, cube
 from .plans import courses as course_reports
 from .plans import dashboard, distribution, duplicates, prices, quality, topics, trends
 from .plans import instructors as instructor_reports
-from .plans import refresh
+from .plans import refresh, star_schema
 from .sources import catalog
+from .sources.catalog import database_of
 from .streaming import catalogue as catalogue_stream
-from .streaming import incremental, scrapes
+from .streaming import daily, incremental, scrapes
 from .sources.tables import read_instructors, read_keywords, read_listings, read_offers
 
 
@@ -156,7 +158,7 @@ def recently_updated_courses(spark, data_dir):
 
 
 def engagement_score(spark, data_dir):
-    return refresh.saved_view(spark, data_dir, "engagement_score")
+    return refresh.saved_view(spark, data_dir, "engagement_score", database_of(data_dir))
 
 
 def stale_courses(spark, data_dir):
@@ -164,7 +166,7 @@ def stale_courses(spark, data_dir):
 
 
 def update_history(spark, data_dir):
-    return refresh.saved_view(spark, data_dir, "update_history")
+    return refresh.saved_view(spark, data_dir, "update_history", database_of(data_dir))
 
 
 def instructor_year_grid(spark, data_dir):
@@ -172,7 +174,7 @@ def instructor_year_grid(spark, data_dir):
 
 
 def instructor_growth(spark, data_dir):
-    return refresh.saved_view(spark, data_dir, "instructor_growth")
+    return refresh.saved_view(spark, data_dir, "instructor_growth", database_of(data_dir))
 
 
 def enriched_courses(spark, data_dir):
@@ -213,7 +215,7 @@ def stale_course_instructors(spark, data_dir):
 
 # Keyword reports.
 def popular_keywords(spark, data_dir):
-    return refresh.saved_view(spark, data_dir, "popular_keywords")
+    return refresh.saved_view(spark, data_dir, "popular_keywords", database_of(data_dir))
 
 
 def successful_course_keywords(spark, data_dir):
@@ -221,7 +223,7 @@ def successful_course_keywords(spark, data_dir):
 
 
 def keyword_exploration(spark, data_dir):
-    return refresh.saved_view(spark, data_dir, "keyword_exploration")
+    return refresh.saved_view(spark, data_dir, "keyword_exploration", database_of(data_dir))
 
 
 def keyword_coverage(spark, data_dir):
@@ -367,51 +369,51 @@ def title_duplicate_clusters(spark, data_dir):
     return duplicates.title_duplicate_clusters(_courses(spark, data_dir))
 
 
-# Jobs that store tables, views and report folders. Outputs go to the
-# ``course_catalogue`` database and, for exported reports, to a folder in the
+# Jobs that store tables, views and report folders. Outputs go to a database
+# of the data folder's own and, for exported reports, to a folder in the
 # session's warehouse; both are replaced on every run.
 def ingest_course_listings(spark, data_dir):
-    return refresh.ingest_listings(spark, data_dir)
+    return refresh.ingest_listings(spark, data_dir, database_of(data_dir))
 
 
 def ingest_instructor_profiles(spark, data_dir):
-    return refresh.ingest_instructors(spark, data_dir)
+    return refresh.ingest_instructors(spark, data_dir, database_of(data_dir))
 
 
 def clean_courses(spark, data_dir):
-    return refresh.store_clean_courses(read_listings(spark, data_dir, verify=True))
+    return refresh.store_clean_courses(read_listings(spark, data_dir, verify=True), database_of(data_dir))
 
 
 def clean_instructors(spark, data_dir):
-    return refresh.store_clean_instructors(read_instructors(spark, data_dir, verify=True))
+    return refresh.store_clean_instructors(read_instructors(spark, data_dir, verify=True), database_of(data_dir))
 
 
 def validate_course_listings(spark, data_dir):
     listings = read_listings(spark, data_dir, verify=True)
-    return refresh.quarantine_listings(listings, read_instructors(spark, data_dir, verify=True))
+    return refresh.quarantine_listings(listings, read_instructors(spark, data_dir, verify=True), database_of(data_dir))
 
 
 def keyword_table(spark, data_dir):
-    return refresh.recreate_keywords(spark, data_dir)
+    return refresh.recreate_keywords(spark, data_dir, database_of(data_dir))
 
 
 def publish_views(spark, data_dir):
-    refresh.build_clean_tables(spark, data_dir)
-    return refresh.publish(spark)
+    refresh.build_clean_tables(spark, data_dir, database_of(data_dir))
+    return refresh.publish(spark, database_of(data_dir))
 
 
 def export_reports(spark, data_dir):
-    refresh.build_clean_tables(spark, data_dir)
-    return refresh.export(spark, refresh.default_export_dir(spark))
+    refresh.build_clean_tables(spark, data_dir, database_of(data_dir))
+    return refresh.export(spark, refresh.default_export_dir(spark, database_of(data_dir)), database_of(data_dir))
 
 
 def write_clustered_courses(spark, data_dir):
-    stored = catalog.write_clustered(_courses(spark, data_dir))
+    stored = catalog.write_clustered(_courses(spark, data_dir), database_of(data_dir))
     return stored.select(*schemas.COURSE_COLUMNS, "created_year")
 
 
 def catalogue_refresh(spark, data_dir):
-    return refresh.catalogue_refresh(spark, data_dir)
+    return refresh.catalogue_refresh(spark, data_dir, database_of(data_dir))
 
 
 # Streaming and incremental loads.
@@ -445,7 +447,7 @@ def keyword_rating_trend(spark, data_dir):
 
 # Reports on list prices.
 def course_price_history(spark, data_dir):
-    return catalog.save_table(prices.course_price_history(read_offers(spark, data_dir)), catalog.DEFAULT_DATABASE, "price_history")
+    return catalog.save_table(prices.course_price_history(read_offers(spark, data_dir)), database_of(data_dir), "price_history")
 
 
 def price_band_summary(spark, data_dir):
@@ -458,3 +460,25 @@ def course_revenue(spark, data_dir):
 
 def price_change_effect(spark, data_dir):
     return prices.price_change_effect(read_listings(spark, data_dir), read_offers(spark, data_dir))
+
+
+# Jobs for the dashboard's own storage.
+def daily_catalogue_refresh(spark, data_dir):
+    instructors = cleaning.clean_instructors(read_instructors(spark, data_dir))
+    return daily.daily_catalogue_refresh(spark, data_dir, instructors, database_of(data_dir))
+
+
+def withdraw_delivery(spark, data_dir):
+    return incremental.withdraw_delivery(spark, data_dir)
+
+
+def dashboard_star_schema(spark, data_dir):
+    return star_schema.store_star_schema(*clean_tables(spark, data_dir), database_of(data_dir))
+
+
+def dashboard_cube(spark, data_dir):
+    return cube.dashboard_cube(*clean_tables(spark, data_dir))
+
+
+def categorize_courses(spark, data_dir):
+    return categories.store_categories(_courses(spark, data_dir), read_offers(spark, data_dir), database_of(data_dir))

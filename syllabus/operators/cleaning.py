@@ -31,8 +31,8 @@ def dedup_keep_first(listings: DataFrame) -> DataFrame:
     return first_per_key(listings, ["course_id"], FIRST_DELIVERY)
 
 
-def parse_listing_columns(listings: DataFrame) -> DataFrame:
-    """Typed course columns of each listing, plus its load_seq."""
+def parse_listing_columns(listings: DataFrame, *others: str) -> DataFrame:
+    """Typed course columns of each listing, plus its load_seq and ``others`` unchanged."""
     return listings.select(
         "course_id",
         "courses_title",
@@ -44,6 +44,7 @@ def parse_listing_columns(listings: DataFrame) -> DataFrame:
         "last_update_date",
         "instructors_id",
         "load_seq",
+        *others,
     )
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ..operators.cleaning import CLEAN_TABLES_SQL
 from .instructors import update_history
-from .ordering import asc, desc
-from .topics import MATCHES_SQL_CTE, keyword_figures, popular_keywords
+from .ordering import asc
+from .topics import MATCHES_SQL_CTE, courses_by_year, keyword_figures, keyword_matches
 
 
 def overview_kpis(courses: DataFrame, instructors: DataFrame) -> DataFrame:
@@ -55,22 +55,22 @@ FROM C
 """
 
 
-def subject_performance(courses: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Keyword exploration with dense ranks by mean rating and by total reviews.
+def subject_performance(courses: DataFrame, keywords: DataFrame, matches: DataFrame | None = None) -> DataFrame:
+    """Keyword exploration with dense ranks by mean rating and by total reviews, nulls last.
 
     Ratings are ranked by their exact decimal mean, so keywords with equal
     true means share a rank whatever the order of summation. The ranking
     window is unpartitioned but runs over one row per keyword, an aggregated
     table whose size is the keyword list's.
     """
-    ke = keyword_figures(courses, keywords)
+    ke = keyword_figures(matches or keyword_matches(courses, keywords))
     return ke.select(
         "keyword",
         "total_reviews",
         "average_rating",
         "average_duration",
-        F.dense_rank().over(Window.orderBy(desc("rating_mean_exact"))).cast("int").alias("rating_rank"),
-        F.dense_rank().over(Window.orderBy(desc("total_reviews"))).cast("int").alias("reviews_rank"),
+        F.dense_rank().over(Window.orderBy(F.desc_nulls_last("rating_mean_exact"))).cast("int").alias("rating_rank"),
+        F.dense_rank().over(Window.orderBy(F.desc_nulls_last("total_reviews"))).cast("int").alias("reviews_rank"),
     )
 
 
@@ -88,9 +88,9 @@ FROM E
 """
 
 
-def subject_rank_by_year(courses: DataFrame, keywords: DataFrame) -> DataFrame:
+def subject_rank_by_year(courses: DataFrame, keywords: DataFrame, matches: DataFrame | None = None) -> DataFrame:
     """Dense rank of each keyword's course count within its creation year."""
-    pk = popular_keywords(courses, keywords)
+    pk = courses_by_year(matches or keyword_matches(courses, keywords))
     w = Window.partitionBy("year").orderBy(F.col("course_count").desc())
     return pk.select("year", "keyword", "course_count", F.dense_rank().over(w).cast("int").alias("rank_in_year"))
 
@@ -104,8 +104,8 @@ SELECT *, CAST(dense_rank() OVER (PARTITION BY year ORDER BY course_count DESC)
 HISTOGRAMS = (("rating", 0.0, 5.0, 10), ("duration_hours", 0.0, 50.0, 10), ("num_reviews", 0.0, 100000.0, 20))
 
 
-def metric_distribution(courses: DataFrame, histograms=HISTOGRAMS) -> DataFrame:
-    """Histogram rows (metric, bucket, bounds, count) for several metrics in one pass."""
+def metric_distribution(courses: DataFrame, histograms=HISTOGRAMS, by: tuple[str, ...] = ()) -> DataFrame:
+    """Histogram rows (metric, bucket, bounds, count) for several metrics in one pass, for each value of ``by``."""
     specs = F.array(
         *[
             F.struct(
@@ -118,14 +118,14 @@ def metric_distribution(courses: DataFrame, histograms=HISTOGRAMS) -> DataFrame:
             for name, lo, hi, bins in histograms
         ]
     )
-    values = courses.select(F.inline(specs)).where(F.col("v").isNotNull())
+    values = courses.select(*by, F.inline(specs)).where(F.col("v").isNotNull())
     width = (F.col("hi") - F.col("lo")) / F.col("bins")
     bucket = (
         F.when(F.col("v") < F.col("lo"), 0)
         .when(F.col("v") >= F.col("hi"), F.col("bins") + 1)
         .otherwise(F.floor((F.col("v") - F.col("lo")) / width).cast("int") + 1)
     )
-    counted = values.groupBy("metric", "lo", "hi", "bins", bucket.alias("bucket")).agg(
+    counted = values.groupBy(*by, "metric", "lo", "hi", "bins", bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("course_count")
     )
     lower = F.when(F.col("bucket") == 0, F.lit(None).cast("double")).otherwise(
@@ -137,6 +137,7 @@ def metric_distribution(courses: DataFrame, histograms=HISTOGRAMS) -> DataFrame:
         .otherwise(F.col("lo") + (F.col("bucket") - 1) * width + width)
     )
     return counted.select(
+        *by,
         "metric",
         F.col("bucket").cast("int").alias("bucket"),
         lower.alias("lower_bound"),

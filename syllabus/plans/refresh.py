@@ -2,8 +2,9 @@
 
 Each step reads what the previous step stored in the catalog (not the raw
 files again), so published views reflect the clean tables at read time.
-All steps overwrite their outputs, which makes a rerun, or a restart after a
-stop at any point, converge to the same tables.
+All steps replace their outputs, which makes a rerun, or a restart after a
+stop at any point, converge to the same tables. Titles are matched to keywords
+once; every keyword report reads the stored matches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from ..operators import cleaning
 from ..session import warehouse_path
 from ..sources import catalog
 from ..sources.tables import INSTRUCTORS, KEYWORDS, LISTINGS, read_declared, read_instructors, read_listings, table_path
-from . import dashboard
+from . import dashboard, topics
 from .saved_views import VIEWS, save_view
 
 RAW_LISTINGS = "listings_raw"
@@ -22,6 +23,7 @@ COURSES = "courses"
 INSTRUCTORS_TABLE = "instructors"
 KEYWORDS_TABLE = "keywords"
 QUARANTINE = "listings_quarantine"
+MATCHES = "keyword_matches"
 
 VALID_LISTINGS = "listings_valid"
 DASHBOARD_NAMES = (
@@ -35,8 +37,8 @@ DASHBOARD_NAMES = (
 )
 
 
-def default_export_dir(spark: SparkSession) -> str:
-    return warehouse_path(spark, "course_reports")
+def default_export_dir(spark: SparkSession, database: str = catalog.DEFAULT_DATABASE) -> str:
+    return warehouse_path(spark, "course_reports", database)
 
 
 def ingest_listings(spark: SparkSession, data_dir: str, database: str = catalog.DEFAULT_DATABASE) -> DataFrame:
@@ -86,11 +88,17 @@ def saved_view(spark: SparkSession, data_dir: str, name: str, database: str = ca
     return save_view(spark, name, database)
 
 
-def dashboard_tables(courses: DataFrame, instructors_df: DataFrame, keywords: DataFrame) -> dict[str, DataFrame]:
+def store_matches(spark: SparkSession, database: str = catalog.DEFAULT_DATABASE) -> DataFrame:
+    """Match the stored courses to the stored keywords."""
+    courses, _, keywords = clean_catalogue_tables(spark, database)
+    return catalog.save_table(topics.keyword_matches(courses, keywords), database, MATCHES)
+
+
+def dashboard_tables(courses: DataFrame, instructors_df: DataFrame, keywords: DataFrame, matches: DataFrame | None = None) -> dict[str, DataFrame]:
     return {
         "overview_kpis": dashboard.overview_kpis(courses, instructors_df),
-        "subject_performance": dashboard.subject_performance(courses, keywords),
-        "subject_rank_by_year": dashboard.subject_rank_by_year(courses, keywords),
+        "subject_performance": dashboard.subject_performance(courses, keywords, matches),
+        "subject_rank_by_year": dashboard.subject_rank_by_year(courses, keywords, matches),
         "metric_distribution": dashboard.metric_distribution(courses),
         "metric_correlations": dashboard.metric_correlations(courses),
         "review_summary": dashboard.review_summary(courses),
@@ -106,8 +114,11 @@ def publish(spark: SparkSession, database: str = catalog.DEFAULT_DATABASE) -> Da
 def export(spark: SparkSession, output_dir: str, database: str = catalog.DEFAULT_DATABASE) -> DataFrame:
     """Write the five views and seven dashboard tables to their folders."""
     c, i, k = clean_catalogue_tables(spark, database)
+    matches = store_matches(spark, database)
     reports = {name: save_view(spark, name, database) for name in VIEWS}
-    reports.update(dashboard_tables(c, i, k))
+    reports["popular_keywords"] = topics.courses_by_year(matches)
+    reports["keyword_exploration"] = topics.keyword_figures(matches).drop("rating_mean_exact")
+    reports.update(dashboard_tables(c, i, k, matches))
     return catalog.export_reports(reports, output_dir)
 
 
@@ -123,7 +134,7 @@ def build_clean_tables(spark: SparkSession, data_dir: str, database: str = catal
 
 def catalogue_refresh(spark: SparkSession, data_dir: str, database: str = catalog.DEFAULT_DATABASE, output_dir: str | None = None) -> DataFrame:
     """Run the whole batch; (table_name, row_count) of every table left behind."""
-    out = output_dir or default_export_dir(spark)
+    out = output_dir or default_export_dir(spark, database)
     build_clean_tables(spark, data_dir, database)
     exported = export(spark, out, database)
     c, i, k = clean_catalogue_tables(spark, database)

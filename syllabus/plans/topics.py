@@ -79,17 +79,32 @@ GROUP BY 1 ORDER BY 2 DESC
 """
 
 
-def keyword_figures(courses: DataFrame, keywords: DataFrame) -> DataFrame:
+#: What the keyword reports add up of each course.
+MATCH_COLUMNS = ("course_id", "created_date", "num_reviews", "rating", "duration_hours")
+
+
+def keyword_matches(courses: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Each course with each keyword in its title, and the columns that keyword reports add up.
+
+    Stored once, it serves all of them without another look at the titles.
+    """
+    return match_keywords(courses.select("courses_title", *MATCH_COLUMNS), keywords).select("keyword", *MATCH_COLUMNS)
+
+
+def courses_by_year(matches: DataFrame) -> DataFrame:
+    """The rows of ``popular_keywords`` from stored matches."""
+    counts = matches.groupBy(F.year("created_date").alias("year"), "keyword").agg(F.count(F.lit(1)).alias("course_count"))
+    return counts.orderBy(desc("year"))
+
+
+def keyword_figures(matches: DataFrame) -> DataFrame:
     """The figures of ``keyword_exploration`` plus ``rating_mean_exact``, the decimal mean used for ranking.
 
     ``average_rating`` is that exact mean as a double, so keywords whose true
     means are equal report the same value however the rows were partitioned.
     """
-    with_hours = courses.where(F.col("duration_hours").isNotNull()).select(
-        "course_id", "courses_title", "num_reviews", "rating", "duration_hours"
-    )
     return (
-        match_keywords(with_hours, keywords)
+        matches.where(F.col("duration_hours").isNotNull())
         .groupBy("keyword")
         .agg(
             F.sum("num_reviews").alias("total_reviews"),

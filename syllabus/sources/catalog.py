@@ -1,37 +1,101 @@
 """Catalog tables, views and report folders written by the batch jobs.
 
-Tables are Parquet tables in a catalog database. Every writer replaces what
-an earlier run left behind (overwrite, or drop and recreate), so rerunning a
-job, or a whole refresh stopped midway, ends in the same state.
+Tables are Parquet tables in a catalog database. A writer never touches the files of
+the table it replaces: it writes a new version to a folder of its own and then points
+the table there. Whoever began to read before goes on reading the old rows, and a job
+that stops midway leaves the old table in place. Rerunning a job, or a whole refresh
+stopped midway, ends in the same state.
 """
 
+from collections.abc import Callable
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import warehouse_path
+from ..session import path_tag, warehouse_path
 from ..vocab import MAX_KEYWORD_LENGTH
 
 DEFAULT_DATABASE = "course_catalogue"
 WRITERS_PER_BUCKET = 8
 
+# Folders of table versions that this process wrote and has replaced since.
+_replaced: list[str] = []
+_current: dict[str, str] = {}
+
+
+def database_of(data_dir: str) -> str:
+    """The database for the tables made from one data folder, so that reports on two folders don't mix."""
+    return f"{DEFAULT_DATABASE}_{path_tag(data_dir.rstrip('/'))}"
+
 
 def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 
 
-def table_folder(spark: SparkSession, database: str, table: str) -> str:
-    """Where a table's files are; named explicitly, so that a session whose catalog doesn't know the table can replace it."""
-    return warehouse_path(spark, f"{database}.db", table)
+def new_version_folder(spark: SparkSession, database: str, table: str) -> str:
+    """A folder for the next version of a table."""
+    return warehouse_path(spark, f"{database}.db", table, uuid4().hex)
+
+
+def _remember(name: str, folder: str) -> None:
+    if name in _current:
+        _replaced.append(_current[name])
+    _current[name] = folder
+
+
+def point_table(stored: DataFrame, folder: str, database: str, table: str, columns: str | None = None) -> DataFrame:
+    """Make ``folder``, which holds the rows of ``stored``, the files of a catalog table.
+
+    ``columns`` declares the columns where their types differ from those in the files.
+    """
+    spark = stored.sparkSession
+    name = qualified(database, table)
+    location = folder.replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    same = spark.catalog.tableExists(name) and columns is None and spark.table(name).dtypes == stored.dtypes
+    if same:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        declared = columns or ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in stored.schema)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet LOCATION '{location}'")
+    _remember(name, folder)
+    return spark.table(name)
+
+
+def save_tables(tables: dict[str, DataFrame], database: str, check: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, DataFrame]:
+    """Write several tables, then replace all of them together.
+
+    ``check`` gets the tables as written and raises an error to keep the old ones.
+    """
+    stored, folders = {}, {}
+    for table, df in tables.items():
+        folders[table] = new_version_folder(df.sparkSession, database, table)
+        df.write.parquet(folders[table])
+        stored[table] = df.sparkSession.read.schema(df.schema).parquet(folders[table])
+    if check:
+        check(stored)
+    return {table: point_table(df, folders[table], database, table) for table, df in stored.items()}
 
 
 def save_table(df: DataFrame, database: str, table: str) -> DataFrame:
     """Write ``df`` as a Parquet table, replacing any previous one, also one of an earlier session."""
-    spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    df.write.mode("overwrite").format("parquet").option("path", table_folder(spark, database, table)).saveAsTable(qualified(database, table))
-    return spark.table(qualified(database, table))
+    return save_tables({table: df}, database)[table]
+
+
+def remove_replaced_versions(spark: SparkSession) -> int:
+    """Delete the files of all table versions that this process wrote and replaced; their number.
+
+    Call it when no report that began before the replacement is still running.
+    """
+    count = len(_replaced)
+    while _replaced:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_replaced.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return count
 
 
 class KeywordTooLong(ValueError):
@@ -39,22 +103,19 @@ class KeywordTooLong(ValueError):
 
 
 def write_keyword_table(terms: DataFrame, database: str = DEFAULT_DATABASE, table: str = "keywords", max_length: int = MAX_KEYWORD_LENGTH) -> DataFrame:
-    """Drop and recreate the keyword table from ``terms`` (column ``keyword``).
+    """Recreate the keyword table from ``terms`` (column ``keyword``).
 
     Terms are stored exactly as given. A term longer than ``max_length``
     characters fails the job before anything is replaced; the column is
-    also declared VARCHAR(max_length), which Spark enforces on write.
+    also declared VARCHAR(max_length), which Spark enforces on later inserts.
     """
     spark = terms.sparkSession
     too_long = terms.where(F.length("keyword") > max_length).limit(1).collect()
     if too_long:
         raise KeywordTooLong(f"keyword longer than {max_length} characters: {too_long[0]['keyword']!r}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    name = qualified(database, table)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} (keyword VARCHAR({max_length})) USING parquet LOCATION '{table_folder(spark, database, table)}'")
-    terms.select("keyword").write.insertInto(name, overwrite=True)
-    return spark.table(name)
+    folder = new_version_folder(spark, database, table)
+    terms.select("keyword").write.parquet(folder)
+    return point_table(terms.select("keyword"), folder, database, table, f"keyword VARCHAR({max_length})")
 
 
 def write_clustered(courses: DataFrame, database: str = DEFAULT_DATABASE, table: str = "courses_clustered", buckets: int | None = None) -> DataFrame:
@@ -74,16 +135,19 @@ def write_clustered(courses: DataFrame, database: str = DEFAULT_DATABASE, table:
     laid_out = courses.withColumn("created_year", F.year("created_date")).repartition(
         n, "instructors_id", F.pmod(F.xxhash64("course_id"), F.lit(WRITERS_PER_BUCKET))
     )
+    name, written, folder = qualified(database, table), qualified(database, f"{table}_{uuid4().hex}"), new_version_folder(spark, database, table)
     (
-        laid_out.write.mode("overwrite")
-        .format("parquet")
+        laid_out.write.format("parquet")
         .partitionBy("created_year")
         .bucketBy(n, "instructors_id")
         .sortBy("instructors_id")
-        .option("path", table_folder(spark, database, table))
-        .saveAsTable(qualified(database, table))
+        .option("path", folder)
+        .saveAsTable(written)
     )
-    return spark.table(qualified(database, table))
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {written} RENAME TO {name}")
+    _remember(name, folder)
+    return spark.table(name)
 
 
 def row_counts(tables: dict[str, DataFrame], name_column: str) -> DataFrame:
