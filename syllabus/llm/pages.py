@@ -15,7 +15,8 @@ import html
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -53,63 +54,119 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：]")
 
 
-class _Block(NamedTuple):
-    """A piece of text with the names and places of the elements above it, and the places of those with a side name."""
+@dataclass(eq=False, slots=True)
+class _Element:
+    """An element with text below it. What its blocks need to know of those above is handed down."""
+
+    parent: _Element | None
+    name: str
+    #: Number of the element's path of names, equal for equal paths.
+    path: int
+    side: bool
+    #: The outermost article and the nearest layout element, this one included.
+    article: _Element | None = None
+    layout: _Element | None = None
+    #: The nearest element with a side name, this one included, and the next one above it.
+    mark: _Element | None = None
+    outer_mark: _Element | None = None
+    size: int = 0
+
 
-    path: tuple[str, ...]
-    places: tuple[int, ...]
-    marked: tuple[int, ...]
+class _Block(NamedTuple):
+    element: _Element
     text: str
 
 
-def main_text(page: str | None) -> str:
+def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
     """The article of a page: one line for each block of text, character references decoded."""
-    blocks = _without_side_parts(list(_blocks(page or "")))
+    elements, blocks = _read(page or "")
+    blocks = _without_side_parts(elements, blocks)
     if not blocks:
         return ""
-    containers = _containers(blocks)
+    containers = _containers(elements, blocks)
     values = _path_values(containers, blocks)
-    least = THRESHOLD * max(values.values())
-    return "\n".join(block.text for container, block in zip(containers, blocks) if values[container, block.path] >= least)
+    least = threshold * max(values.values())
+    return "\n".join(block.text for container, block in zip(containers, blocks) if values[container, block.element.path] >= least)
 
 
-def _without_side_parts(blocks: list[_Block]) -> list[_Block]:
+def _without_side_parts(elements: list[_Element], blocks: list[_Block]) -> list[_Block]:
     """The blocks that no element with a side name holds.
 
     A name doesn't count on an element with more than half of the page's text, which
     may be named after its layout. It does if only others hold an article: then long
     comments, or an advertisement beside a short text, are what they are called.
     """
-    sizes: dict[int, int] = defaultdict(int)
-    for block in blocks:
-        for element in block.marked:
-            sizes[element] += len(block.text)
+    marks = [element for element in elements if element.mark is element]
+    _add_up(marks, blocks, lambda element: element.mark, lambda mark: mark.outer_mark)
     half = sum(len(block.text) for block in blocks) / 2
-    large = {element for element, size in sizes.items() if size > half}
-    articles = [set(block.marked) for block in blocks if not ARTICLE.isdisjoint(block.path) and large.issuperset(block.marked)] if large else []
-    if articles:
-        large &= set().union(*articles)
-    return [block for block in blocks if large.issuperset(block.marked)]
-
-
-def _blocks(page: str) -> Iterator[_Block]:
-    """Each block of text outside the side elements, in page order."""
-    stack: list[tuple[str, int, bool, tuple[int, ...]]] = []
+    large = {mark for mark in marks if mark.size > half}
+    found: set[_Element] = set()
+    free = _free_marks(marks, large)
+    for block in blocks:
+        mark = block.element.mark
+        if block.element.article and mark in free:
+            found.add(mark)
+    if found:
+        holders = set()
+        for mark in found:
+            while mark and mark not in holders:
+                holders.add(mark)
+                mark = mark.outer_mark
+        free = _free_marks(marks, large & holders)
+    return [block for block in blocks if block.element.mark in free]
+
+
+def _free_marks(marks: list[_Element], allowed: set[_Element]) -> set[_Element | None]:
+    """Marks that are allowed like all marks above them; None stands for no mark."""
+    free: set[_Element | None] = {None}
+    for mark in marks:
+        if mark in allowed and mark.outer_mark in free:
+            free.add(mark)
+    return free
+
+
+def _add_up(elements: list[_Element], blocks: list[_Block], holder: Callable, above: Callable) -> None:
+    """Give each of ``elements``, which are in page order, the length of all text below it."""
+    for element in elements:
+        element.size = 0
+    for block in blocks:
+        if own := holder(block.element):
+            own.size += len(block.text)
+    for element in reversed(elements):
+        if outer := above(element):
+            outer.size += element.size
+
+
+def _read(page: str) -> tuple[list[_Element], list[_Block]]:
+    """All elements, outer ones first, and each block of text outside the side elements, in page order."""
+    stack = [_Element(None, "", 0, False)]
+    elements, blocks = [stack[0]], []
+    paths: dict[tuple[int, str], int] = {}
+    opened: dict[str, int] = defaultdict(int)
     pieces: list[str] = []
-    at, end = 0, len(page)
+    # No tag ends after the last bracket.
+    at, end, last = 0, len(page), page.rfind(">") + 1
 
-    def block() -> Iterator[_Block]:
+    def finish_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            yield _Block(tuple(name for name, *_ in stack), tuple(place for _, place, *_ in stack), stack[-1][3] if stack else (), text)
+            blocks.append(_Block(stack[-1], text))
+
+    def close(name: str | None = None) -> None:
+        """End the last element, or all up to the last one of this name."""
+        while True:
+            closed = stack.pop().name
+            opened[closed] -= 1
+            if name in (None, closed):
+                return
 
     while at < end:
-        tag = _TAG.search(page, at)
-        side = bool(stack) and stack[-1][2]
-        if not side:
-            pieces.append(page[at : tag.start() if tag else end])
-        if not tag:
+        tag = _TAG.search(page, at, last) if at < last else None
+        if not stack[-1].side:
+            # After the last bracket a comment can only be an open one.
+            pieces.append(page[at : tag.start()] if tag else page[at:].partition("<!--")[0])
+        if not tag or tag[0].startswith("<!--") and not tag[0].endswith("-->"):
             break
         at = tag.end()
         name = (tag[2] or "").lower()
@@ -118,75 +175,77 @@ def _blocks(page: str) -> Iterator[_Block]:
         if name in VOID:
             pieces.append(" ")
             continue
-        yield from block()
+        finish_block()
         if tag[1]:
-            for place in range(len(stack) - 1, -1, -1):
-                if stack[place][0] == name:
-                    del stack[place:]
-                    break
+            if opened[name]:
+                close(name)
             continue
-        if stack and stack[-1][0] == "p":
-            stack.pop()
+        if stack[-1].name == "p":
+            close()
         for group in SIBLINGS:
-            if name in group and stack and stack[-1][0] in group:
-                stack.pop()
-        side = bool(stack) and stack[-1][2]
+            if name in group and stack[-1].name in group:
+                close()
         if name in RAW:
-            close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at = close.end() if close else end
+            ending = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+            at = ending.end() if ending else end
             continue
         if not tag[3].endswith("/"):
-            marked = stack[-1][3] if stack and name != "main" else ()
+            parent = stack[-1]
+            own = _Element(parent, name, paths.setdefault((parent.path, name), len(paths) + 1), parent.side or name in SIDE)
+            own.article = parent.article or (own if name in ARTICLE else None)
+            own.layout = own if name in LAYOUT else parent.layout
+            own.mark = own.outer_mark = parent.mark if name != "main" else None
             if tag[3] and name not in NEVER_SIDE and any(SIDE_NAME.fullmatch(word) for found in _NAMES.findall(tag[3]) for word in "".join(found).lower().split()):
-                marked += (at,)
-            stack.append((name, at, side or name in SIDE, marked))
-    yield from block()
+                own.mark = own
+            stack.append(own)
+            elements.append(own)
+            opened[name] += 1
+    finish_block()
+    return elements, blocks
 
 
-def _path_values(containers: list[tuple[str, ...]], blocks: list[_Block]) -> dict[tuple[tuple[str, ...], tuple[str, ...]], float]:
+def _path_values(containers: list[int], blocks: list[_Block]) -> dict[tuple[int, int], float]:
     """Text and punctuation ratio of each path in its container, smoothed with the best ones there and fused."""
-    sums: dict[tuple[tuple[str, ...], tuple[str, ...]], list[int]] = defaultdict(lambda: [0, 0, 0])
+    sums: dict[tuple[int, int], list[int]] = defaultdict(lambda: [0, 0, 0])
     for container, block in zip(containers, blocks):
-        total = sums[container, block.path]
+        total = sums[container, block.element.path]
         total[0] += len(block.text)
         total[1] += len(_PUNCTUATION.findall(block.text))
         total[2] += 1
     ratios = {key: (length / count, 1 + marks / count) for key, (length, marks, count) in sums.items()}
-    best: dict[tuple[str, ...], tuple[float, float]] = defaultdict(lambda: (0.0, 0.0))
+    best: dict[int, tuple[float, float]] = defaultdict(lambda: (0.0, 0.0))
     for (container, _), ratio in ratios.items():
         best[container] = tuple(map(max, ratio, best[container]))
     return {key: math.sqrt(math.prod((own + top) / 2 for own, top in zip(ratio, best[key[0]]))) for key, ratio in ratios.items()}
 
 
-def _containers(blocks: list[_Block]) -> list[tuple[str, ...]]:
+def _containers(elements: list[_Element], blocks: list[_Block]) -> list[int]:
     """For each block, the path of the element within which its ratios are smoothed.
 
     That is its article. Where most text is in none, the outermost layout element with
-    more than half of that text, or else the whole page, is one container, named by an
-    empty path: short cells, items and headings belong to the paragraphs around them.
+    more than half of that text, or else the whole page, is one container, named by
+    path 0: short cells, items and headings belong to the paragraphs around them.
     Other blocks have their last layout element.
     """
-    outside = [block for block in blocks if ARTICLE.isdisjoint(block.path)]
+    outside = [block for block in blocks if not block.element.article]
     half = sum(len(block.text) for block in outside) / 2
-    sizes: dict[int, int] = defaultdict(int)
-    for block in outside:
-        for name, place in zip(block.path, block.places):
-            if name in LAYOUT:
-                sizes[place] += len(block.text)
-    # Outer elements begin first.
-    area = min((place for place, size in sizes.items() if size > half), default=None)
+    layouts = [element for element in elements if element.layout is element]
+    _add_up(layouts, outside, lambda element: element.layout, lambda element: element.parent.layout)
+    area = next((element for element in layouts if element.size > half), None)
     mostly_outside = 4 * half > sum(len(block.text) for block in blocks)
-
-    def container(block: _Block) -> tuple[str, ...]:
-        path = block.path
-        for place, name in enumerate(path):
-            if name in ARTICLE:
-                return path[: place + 1]
-        if mostly_outside and (area is None or area in block.places):
-            return ()
-        return next((path[: place + 1] for place in range(len(path) - 1, -1, -1) if path[place] in LAYOUT), path)
-
-    return [container(block) for block in blocks]
+    inside = {area} if area else set(elements)
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+
+    def container(element: _Element) -> int:
+        if element.article:
+            return element.article.path
+        if mostly_outside and element in inside:
+            return 0
+        return (element.layout or element).path
+
+    return [container(block.element) for block in blocks]
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
