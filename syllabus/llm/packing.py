@@ -8,22 +8,16 @@ from which a trainer draws batches; ``sequence_id`` numbers bucket after bucket.
 
 from __future__ import annotations
 
-import base64
-import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Split pattern that belongs to the vocabulary file.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-#: Lists the tokens added to the vocabulary, such as the end of a text.
-ADDED_TOKENS_FILE = "byte_bpe_50k.json"
+from syllabus.llm.tokens import byte_tokenizer
+
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: A batch of pieces is handed to Spark at this many ids.
@@ -50,17 +44,6 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, longest: i
     return pieces.select("*", (bucket + F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
 
 
-@lru_cache(maxsize=2)
-def _encoding(folder: str):
-    import tiktoken
-
-    with open(os.path.join(folder, VOCABULARY_FILE), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    with open(os.path.join(folder, ADDED_TOKENS_FILE), encoding="utf-8") as file:
-        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
-
-
 def piece_lengths(total: int, longest: int) -> list[int]:
     """Full sequences first, then the binary digits of the rest, largest first."""
     rest = total % longest
@@ -69,7 +52,7 @@ def piece_lengths(total: int, longest: int) -> list[int]:
 
 def _pieces(tokenizer_dir: str | None, longest: int, end_id: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+        tokenizer = byte_tokenizer(tokenizer_dir or os.environ["TOKENIZER_DIR"], True)
 
         def flush() -> pa.RecordBatch:
             lengths = np.array([size for _, sizes in held for size in sizes], np.int64)
@@ -88,7 +71,7 @@ def _pieces(tokenizer_dir: str | None, longest: int, end_id: int):
         waiting = 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoding.encode(text.as_py() or "", allowed_special="all")
+                ids = tokenizer.encode(text.as_py() or "")
                 ids.append(end_id)
                 encoded.append(np.array(ids, "<u4").tobytes())
                 held.append((doc, piece_lengths(len(ids), longest)))

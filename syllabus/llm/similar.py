@@ -70,8 +70,8 @@ def similar_components(docs: DataFrame, percent: int = MIN_PERCENT, length: int
 
 def keep_one_of_each(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """The rows of ``docs`` with the smallest ``doc_id`` of each component of similar documents, all columns kept."""
-    first = similar_components(docs, percent).where("component_id = doc_id or component_id is null").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(first.distinct(), docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
+    first = similar_components(docs, percent).where("component_id = doc_id or component_id is null").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi")
 
 
 def _token_sets(texts: pa.Array, length: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

@@ -81,6 +81,7 @@ def test_components_equal_those_of_all_pairs(docs):
     found = similar_components(docs).collect()
     assert len(found) == docs.count()
     assert all((row.n_shingles, row.component_id) == (len(sets[row.doc_id]), label[row.doc_id]) for row in found)
+    docs = docs.withColumn("kept_id", F.lit("x"))
     kept = keep_one_of_each(docs)
     assert kept.columns == docs.columns
     assert {row.doc_id for row in kept.collect()} == set(label.values())
@@ -89,7 +90,7 @@ def test_components_equal_those_of_all_pairs(docs):
 def test_pieces_join_to_the_ids_of_the_public_tokenizer(docs, spark):
     tokenizers = pytest.importorskip("tokenizers")
     plain = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    added = ["<|endoftext|>", "One text. <|endoftext|>\n\n Another<|endoftext|><|endoftext|>  end", "<|endoftext| >"]
+    added = ["<|endoftext|>", "One text. <|endoftext|>\n\n Another<|endoftext|><|endoftext|>  end", "<|endoftext| >", "a" + " " * 1_200_000 + "b<|endoftext|>", "\n" * 1_200_000]
     docs = docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(added, 10_000)), "doc_id long, text string"))
     texts = {row.doc_id: row.text or "" for row in docs.collect()}
     pieces = defaultdict(dict)
