@@ -99,21 +99,25 @@ def _frequent_tokens(docs: DataFrame, length: int, at_once: int = 1 << 22) -> tu
     """The most frequent tokens, ascending, and how frequent each is on a scale of powers of two."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
-            tokens, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts > 2
-            return pa.RecordBatch.from_arrays([pa.array(tokens[often].view(np.int64)), pa.array(counts[often])], ["token", "docs"])
-
-        held, size = [np.zeros(0, np.uint64)], 0
+        def repeated() -> pa.RecordBatch:
+            """Tokens held three times or more; they are few, so most of the memory is one sorted copy."""
+            tokens = np.concatenate(held)
+            held.clear()
+            tokens.sort()
+            often = np.unique(tokens[2:][tokens[2:] == tokens[:-2]])
+            counts = np.searchsorted(tokens, often, "right") - np.searchsorted(tokens, often)
+            return pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(counts)], ["token", "docs"])
+
+        held, size = [], 0
         for batch in batches:
             for _, _, _, tokens in _token_sets(batch["text"], length):
                 held.append(tokens)
                 size += len(tokens)
                 if size >= at_once:
-                    yield repeated(held)
-                    held, size = [], 0
+                    yield repeated()
+                    size = 0
         if held:
-            yield repeated(held)
+            yield repeated()
 
     level = F.floor(F.log2("docs")).cast("int")
     counted = docs.select("text").mapInArrow(count, "token long, docs long").groupBy("token").agg(F.sum("docs").alias("docs")).withColumn("level", level).checkpoint()
