@@ -13,7 +13,7 @@ from . import schemas
 from .operators import cleaning
 from .plans import categories, cube
 from .plans import courses as course_reports
-from .plans import dashboard, distribution, duplicates, prices, quality, topics, trends
+from .plans import dashboard, distribution, duplicates, expected, prices, quality, suggestions, topics, trends
 from .plans import instructors as instructor_reports
 from .plans import refresh, star_schema
 from .sources import catalog
@@ -482,3 +482,12 @@ def dashboard_cube(spark, data_dir):
 
 def categorize_courses(spark, data_dir):
     return categories.store_categories(_courses(spark, data_dir), read_offers(spark, data_dir), database_of(data_dir))
+
+
+# Advice for new courses.
+def topic_suggestions(spark, data_dir):
+    return suggestions.topic_suggestions(_courses(spark, data_dir))
+
+
+def expected_reviews(spark, data_dir):
+    return expected.expected_reviews(_courses(spark, data_dir), read_offers(spark, data_dir))
