@@ -32,6 +32,8 @@ SKETCH_ROWS = 2
 #: Cells of one sketch row are two to this power. What is broadcast has one bit
 #: for each cell, 16 MB in all, whatever the size of the corpus.
 SKETCH_BITS = 26
+#: Bytes of text worked on at a time; each takes many times its size as numbers.
+_TEXT_BYTES = 1 << 21
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS, sketch_bits: int = SKETCH_BITS, others: Sequence[str] = ()) -> DataFrame:
@@ -82,7 +84,7 @@ def _unchanged_rows(ids: np.ndarray):
         for batch in batches:
             batch = batch.filter(pa.array(~has(shared.value, batch["doc_hash"].to_numpy())))
             total = np.zeros(len(batch), np.int64)
-            for low, high, words in text_batches(batch["text"]):
+            for low, high, words in text_batches(batch["text"], most_bytes=_TEXT_BYTES):
                 total[low:high] = np.diff(words.first)
             columns = [batch["doc_id"], batch["text"], batch["others"], pa.array(total), pa.array(np.zeros_like(total))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "others", "n_words", "n_removed"])
@@ -112,7 +114,7 @@ def _repeated_cells(docs: DataFrame, length: int, bits: int) -> np.ndarray:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, words in text_batches(batch["text"]):
+            for _, _, words in text_batches(batch["text"], most_bytes=_TEXT_BYTES):
                 _, text, anchors = _window_anchors(words, words.hashes(), length)
                 if len(anchors):
                     new = np.ones(len(anchors), bool)
@@ -131,7 +133,7 @@ def _suspect_windows(length: int, bits: int, repeated: np.ndarray):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            for low, _, words in text_batches(batch["text"]):
+            for low, _, words in text_batches(batch["text"], most_bytes=_TEXT_BYTES):
                 hashes = words.hashes()
                 start, text, anchors = _window_anchors(words, hashes, length)
                 seen = np.ones(len(start), bool)
@@ -155,7 +157,7 @@ def _cut(length: int):
             total, removed = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             is_cut = cuts.is_valid()
             marked = np.flatnonzero(is_cut.to_numpy(zero_copy_only=False))
-            for low, high, words in text_batches(batch["text"]):
+            for low, high, words in text_batches(batch["text"], most_bytes=_TEXT_BYTES):
                 total[low:high] = np.diff(words.first)
                 for row in marked[(marked >= low) & (marked < high)]:
                     begin, end = words.first[row - low], words.first[row - low + 1]

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syllabus.llm.bitmaps import BITS, bitmap, has, hashed_bitmap, is_set
+from syllabus.llm.storage import stored
 from syllabus.llm.words import mix, run_hashes, text_batches, texts_of_runs
 from syllabus.plans.duplicates import connected_components
 from syllabus.session import checkpoint_root
@@ -55,10 +56,8 @@ def similar_components(docs: DataFrame, percent: int = MIN_PERCENT, length: int
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    summaries = docs.mapInArrow(
-        _summaries(_frequent_tokens(docs, length), percent, length),
-        "doc_id long, n_shingles long, set_a long, set_b long, prefix array<long>",
-    ).checkpoint()
+    columns = "doc_id long, n_shingles long, set_a long, set_b long, prefix array<long>"
+    summaries = stored(docs.mapInArrow(_summaries(_frequent_tokens(docs, length), percent, length), columns))
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = summaries.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("first"))
     links = _links(docs, _postings(summaries, classes), percent, length)
@@ -69,9 +68,32 @@ def similar_components(docs: DataFrame, percent: int = MIN_PERCENT, length: int
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
-    """The rows of ``docs`` with the smallest ``doc_id`` of each component of similar documents, all columns kept."""
-    first = similar_components(docs, percent).where("component_id = doc_id or component_id is null").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi")
+    """The rows of ``docs`` with the smallest ``doc_id`` of each component of similar documents, all columns kept.
+
+    Rows without a ``doc_id`` stay. Each id is either kept or not, so two bitmaps of
+    hashed ids settle most rows in place; only rows that both may hold are joined.
+    """
+    found = similar_components(docs, percent).where("doc_id is not null").select("doc_id", (F.col("component_id") == F.col("doc_id")).alias("first")).checkpoint()
+    doc_id = docs["doc_id"].cast("long")
+    fate = _fate(hashed_bitmap(found.where("first"), "doc_id"), hashed_bitmap(found.where("not first"), "doc_id"))(F.xxhash64(doc_id))
+    first = found.where("first").select(F.col("doc_id").alias("kept_id"))
+    unsure = docs.where(doc_id.isNotNull() & (fate == _KEPT + _DROPPED))
+    return docs.where(doc_id.isNull() | (fate == _KEPT)).unionByName(unsure.join(first, doc_id == first["kept_id"], "left_semi"))
+
+
+_KEPT, _DROPPED = 1, 2
+
+
+def _fate(kept: np.ndarray, dropped: np.ndarray):
+    """In which of two hashed bitmaps an id may be: ``_KEPT``, ``_DROPPED`` or the sum of both."""
+    shared = SparkSession.getActiveSession().sparkContext.broadcast((kept, dropped))
+
+    @F.arrow_udf("int")
+    def fate(hashes: pa.Array) -> pa.Array:
+        first, second = (has(ids, hashes.to_numpy(zero_copy_only=False)) for ids in shared.value)
+        return pa.array(_KEPT * first + _DROPPED * second, pa.int32())
+
+    return fate
 
 
 def _token_sets(texts: pa.Array, length: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -120,7 +142,7 @@ def _frequent_tokens(docs: DataFrame, length: int, at_once: int = 1 << 22) -> tu
             yield repeated()
 
     level = F.floor(F.log2("docs")).cast("int")
-    counted = docs.select("text").mapInArrow(count, "token long, docs long").groupBy("token").agg(F.sum("docs").alias("docs")).withColumn("level", level).checkpoint()
+    counted = stored(docs.select("text").mapInArrow(count, "token long, docs long").groupBy("token").agg(F.sum("docs").alias("docs")).withColumn("level", level))
     lowest, total = 63, 0
     for row in sorted(counted.groupBy("level").count().collect(), reverse=True):
         total += row["count"]
@@ -218,14 +240,14 @@ def _postings(summaries: DataFrame, classes: DataFrame) -> DataFrame:
 def _links(docs: DataFrame, postings: DataFrame, percent: int, length: int) -> DataFrame:
     """Links (a, b) that connect the same documents as all similar pairs do."""
     size = F.col("size")
-    postings = postings.checkpoint()
+    postings = stored(postings)
     hubs = (
         postings.groupBy("token")
         .agg(F.count("*").alias("docs"), F.min("doc_id").alias("hub"), F.min_by("size", "doc_id").alias("hub_size"))
         .where("docs > 1")
         .drop("docs")
     )
-    shared = postings.join(hubs, "token").checkpoint()
+    shared = stored(postings.join(hubs, "token"))
     alike = (size * 100 >= F.col("hub_size") * percent) & (F.col("hub_size") * 100 >= size * percent)
     pairs = (
         shared.where(alike & (F.col("doc_id") != F.col("hub")))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from syllabus.llm.bitmaps import BITS
 from syllabus.llm.chats import format_chats
 from syllabus.llm.language import fit_languages, keep_known_languages, predict_languages
 from syllabus.llm.mixing import mix_sources, take_mix
@@ -87,6 +88,16 @@ def test_components_equal_those_of_all_pairs(docs):
     assert {row.doc_id for row in kept.collect()} == set(label.values())
 
 
+def test_ids_that_share_a_hash_are_told_apart(spark):
+    place = F.xxhash64("id").bitwiseAND(F.lit((1 << BITS) - 1))
+    shared = spark.range(100, 60_000).groupBy(place.alias("place")).agg(F.sort_array(F.collect_list("id")).alias("ids")).where("size(ids) > 1")
+    one, other = shared.first()["ids"][:2]
+    copied, lone = "a b c d e f g", "h i j k l m n"
+    rows = [(1, copied), (other, copied), (one, lone), (None, copied), (None, None)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((row.doc_id or 0, row.text or "") for row in kept) == [(0, ""), (0, copied), (1, copied), (one, lone)]
+
+
 def test_pieces_join_to_the_ids_of_the_public_tokenizer(docs, spark):
     tokenizers = pytest.importorskip("tokenizers")
     plain = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
