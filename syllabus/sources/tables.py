@@ -5,6 +5,7 @@ than an inferred one, and a file whose columns or types differ fails the job
 instead of being silently coerced.
 """
 
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -43,7 +44,7 @@ def read_declared(spark: SparkSession, path: str, schema: StructType, verify: bo
     file that lacks a column would pass and its values would become null.
     """
     if verify:
-        for file in spark.read.schema(schema).parquet(path).inputFiles():
+        for file in map(unquote, spark.read.schema(schema).parquet(path).inputFiles()):
             check_schema(spark.read.parquet(file).schema, schema, file)
     return spark.read.schema(schema).parquet(path)
 

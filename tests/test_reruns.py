@@ -119,3 +119,11 @@ def test_exported_reports_read_back_equal(spark, scratch_dir):
 def test_quality_of_an_empty_table(spark):
     rows = data_quality_summary(spark.createDataFrame([], schemas.LISTINGS_RAW)).collect()
     assert [tuple(r) for r in rows] == [(name, 0, 0, 0, 0) for name in schemas.LISTINGS_RAW.names]
+
+
+def test_files_in_a_folder_with_a_space_are_verified(spark, scratch_dir):
+    path = f"{scratch_dir}/new files/100%/keywords.parquet"
+    spark.createDataFrame([("python",)], schemas.KEYWORDS).write.parquet(path)
+    assert read_declared(spark, path, schemas.KEYWORDS).count() == 1
+    with pytest.raises(SchemaMismatch):
+        read_declared(spark, path, schemas.INSTRUCTORS_RAW)
