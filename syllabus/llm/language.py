@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from syllabus.llm.storage import limit_batches
 from syllabus.llm.words import text_batches
 from syllabus.session import checkpoint_root
 
@@ -53,6 +54,7 @@ def fit_languages(labelled: DataFrame, learn_texts: int = LEARN_TEXTS, landmark_
     are left out. Nothing to learn from gives a model without languages.
     """
     checkpoint_root(labelled.sparkSession)
+    limit_batches(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     # Copies of one text count once.
     hashed = labelled.withColumn("turn", F.xxhash64("text"))

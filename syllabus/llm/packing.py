@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syllabus.llm.storage import limit_batches
 from syllabus.llm.tokens import byte_tokenizer
 
 SEQUENCE_TOKENS = 2048
@@ -36,6 +37,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, longest: i
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError(f"the longest sequence must be a power of two, not {longest}")
+    limit_batches(docs.sparkSession)
     pieces = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text")).mapInArrow(
         _pieces(tokenizer_dir, longest, end_id), "doc_id long, start long, length long, ids binary, doc_tokens long"
     )

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syllabus.llm.bitmaps import bitmap, has, hashed_bitmap, is_set
+from syllabus.llm.storage import limit_batches
 from syllabus.llm.words import Words, mix, run_hashes, text_batches, texts_of_runs
 from syllabus.session import checkpoint_root
 
@@ -47,6 +48,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS, sketch
     must be copies. An empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"), F.struct(F.lit(0), *others).alias("others"))
     known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     repeated = _repeated_cells(known, length, sketch_bits)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syllabus.llm.bitmaps import BITS, bitmap, has, hashed_bitmap, is_set
-from syllabus.llm.storage import stored
+from syllabus.llm.storage import limit_batches, stored
 from syllabus.llm.words import mix, run_hashes, text_batches, texts_of_runs
 from syllabus.plans.duplicates import connected_components
 from syllabus.session import checkpoint_root
@@ -55,6 +55,7 @@ def similar_components(docs: DataFrame, percent: int = MIN_PERCENT, length: int
     with nothing. An empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     columns = "doc_id long, n_shingles long, set_a long, set_b long, prefix array<long>"
     summaries = stored(docs.mapInArrow(_summaries(_frequent_tokens(docs, length), percent, length), columns))

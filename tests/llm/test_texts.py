@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from syllabus.llm.mixing import mix_sources, take_mix
 from syllabus.llm.packing import pack_documents, piece_lengths
 from syllabus.llm.passages import remove_repeated_passages
 from syllabus.llm.similar import keep_one_of_each, similar_components
+from syllabus.llm.storage import limit_batches
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, cuts string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -172,3 +174,16 @@ def test_digest_of_kept_words(spark):
 
     row = spark.createDataFrame([(" a\té  b\n",)], "text string").select(kept_digest(F.col("text"))).first()
     assert row[0] == hashlib.sha256("a é b".encode()).hexdigest()
+
+
+def test_batches_are_limited_unless_the_session_says_otherwise(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    limit_batches(spark)
+    texts = spark.range(0, 9000, 1, 1).select(F.repeat(F.lit("word "), 1000).alias("text"))
+    sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [batch.nbytes]}) for batch in batches), "size long").collect()
+    assert len(sizes) > 4 and max(row.size for row in sizes) < 9 << 20
+    spark.conf.set(setting, "1MB")
+    limit_batches(spark)
+    assert spark.conf.get(setting) == "1MB"
+    spark.conf.unset(setting)
