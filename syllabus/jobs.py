@@ -15,7 +15,7 @@ from .plans import categories, cube
 from .plans import courses as course_reports
 from .plans import dashboard, distribution, duplicates, expected, prices, quality, suggestions, topics, trends
 from .plans import instructors as instructor_reports
-from .plans import refresh, star_schema
+from .plans import refresh, related, star_schema
 from .sources import catalog
 from .sources.catalog import database_of
 from .streaming import catalogue as catalogue_stream
@@ -489,5 +489,9 @@ def topic_suggestions(spark, data_dir):
     return suggestions.topic_suggestions(_courses(spark, data_dir))
 
 
+def related_courses(spark, data_dir):
+    return related.related_courses(_courses(spark, data_dir))
+
+
 def expected_reviews(spark, data_dir):
     return expected.expected_reviews(_courses(spark, data_dir), read_offers(spark, data_dir))
