@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes hashed at a time; bounds the memory of the numpy columns.
-BLOCK_BYTES = 1 << 20
+#: Bytes of text worked on at a time; each takes many times its size as numbers.
+BLOCK_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -77,7 +77,7 @@ class Words:
 
 
 def text_batches(
-    texts: pa.StringArray, change: Callable[[pa.Array], pa.Array] | None = None, most_rows: int = 1 << 16, most_bytes: int = 4 * BLOCK_BYTES
+    texts: pa.StringArray, change: Callable[[pa.Array], pa.Array] | None = None, most_rows: int = 1 << 16, most_bytes: int = BLOCK_BYTES
 ) -> Iterator[tuple[int, int, Words]]:
     """Cut a text column into row ranges of bounded size: (first row, end row, their words).
 
