@@ -117,3 +117,34 @@ def test_components_of_random_graphs(spark):
         linked = {n for a, b in pairs if a != b for n in (a, b)}
         want = _components(sorted(linked), [(a, b) for a, b in pairs if a != b])
         assert got == want
+
+
+def _courses_titled(spark, titles):
+    return spark.createDataFrame([(i, t, None, None, None, None, None, None, None) for i, t in enumerate(titles)], schemas.COURSES)
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.8])
+def test_made_up_titles_of_all_lengths_brute_force(spark, threshold):
+    import random
+
+    # Titles made up for the test: variants of a few word lists, from 1 to 24 words.
+    rng, titles = random.Random(3), set()
+    for size in range(1, 25):
+        base = [f"w{rng.randrange(40)}" for _ in range(size)]
+        for _ in range(8):
+            variant = [w for w in base if rng.random() > 0.08] + [f"w{rng.randrange(40)}"] * rng.randrange(2)
+            titles.add(" ".join(rng.sample(variant, len(variant))) or "w")
+    c = _courses_titled(spark, sorted(titles))
+    want = _brute_pairs(titles, threshold)
+    found = [(r.title_a, r.title_b) for r in duplicates.near_duplicate_titles(c, threshold).collect()]
+    assert len(found) == len(set(found)) and set(found) == set(want)
+    clusters = {r.normalized_title: r.cluster_id for r in duplicates.title_duplicate_clusters(c, threshold, cell_titles=3).collect()}
+    assert clusters == _components(sorted(titles), want)
+
+
+def test_a_large_family_of_long_titles_needs_few_links(spark):
+    # Made-up titles that are all alike: 300 of them form 44,850 pairs.
+    c = _courses_titled(spark, [" ".join([f"course{i}", *(f"w{n}" for n in range(20))]) for i in range(300)])
+    prefixes = duplicates._prefix_rows(duplicates._numbered_titles(duplicates.normalized_titles(c)), 0.8)
+    assert duplicates._links_to_hubs(prefixes, 0.8).distinct().count() <= 300 * duplicates.HUBS * 5
+    assert {r.cluster_id for r in duplicates.title_duplicate_clusters(c).collect()} == {"course0 " + " ".join(f"w{n}" for n in range(20))}
