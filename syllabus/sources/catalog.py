@@ -18,7 +18,8 @@ from ..session import path_tag, warehouse_path
 from ..vocab import MAX_KEYWORD_LENGTH
 
 DEFAULT_DATABASE = "course_catalogue"
-WRITERS_PER_BUCKET = 8
+# A bucket of the clustered courses with more rows than this is written by several tasks.
+ROWS_PER_WRITER = 1_000_000
 
 # Folders of table versions that this process wrote and has replaced since.
 _replaced: list[str] = []
@@ -123,17 +124,24 @@ def write_clustered(courses: DataFrame, database: str = DEFAULT_DATABASE, table:
 
     Year partitions let date filters skip whole folders; buckets sorted by
     instructor id let joins and aggregations on the instructor key read
-    co-located data without a shuffle. Each bucket is written by up to
-    ``WRITERS_PER_BUCKET`` tasks, so that an instructor with very many courses
-    isn't left to one. Rows with NULL dates or ids go to the NULL partition and
-    bucket. The bucket count defaults to the session's
+    co-located data without a shuffle. A task gets whole buckets, so that each
+    year has about one file for each bucket. Only a bucket with more than
+    ``ROWS_PER_WRITER`` courses is shared among tasks, so that an instructor
+    with very many courses isn't left to one. Rows with NULL dates or ids go to the
+    NULL partition and bucket. The bucket count defaults to the session's
     shuffle partition count.
     """
     spark = courses.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    laid_out = courses.withColumn("created_year", F.year("created_date")).repartition(
-        n, "instructors_id", F.pmod(F.xxhash64("course_id"), F.lit(WRITERS_PER_BUCKET))
+    # The bucket that Spark's writer puts a row in.
+    bucket = F.pmod(F.hash("instructors_id"), F.lit(n)).alias("_bucket")
+    writers = courses.groupBy(bucket).agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_WRITER).alias("_writers"))
+    laid_out = (
+        courses.select("*", F.year("created_date").alias("created_year"), bucket)
+        .join(F.broadcast(writers), "_bucket")
+        .repartition(n, "_bucket", F.pmod(F.xxhash64("course_id"), F.col("_writers")))
+        .drop("_bucket", "_writers")
     )
     name, written, folder = qualified(database, table), qualified(database, f"{table}_{uuid4().hex}"), new_version_folder(spark, database, table)
     (

@@ -14,7 +14,7 @@ from syllabus.operators.keywords import match_keywords_broadcast, match_keywords
 from syllabus.plans import refresh
 from syllabus.plans.quality import data_quality_summary
 from syllabus.plans.saved_views import VIEWS
-from syllabus.sources.catalog import save_table
+from syllabus.sources.catalog import save_table, write_clustered
 from syllabus.sources.tables import SchemaMismatch, read_declared, read_listings
 from syllabus.streaming.incremental import incremental_course_load
 
@@ -105,6 +105,14 @@ def test_views_follow_their_tables_in_every_session(spark):
     assert {(r.keyword, r.course_count) for r in other.table("viewed.popular_keywords").collect()} == {("bak", 2), ("", 2)}
 
 
+def test_clustered_courses_have_few_files(spark):
+    # Made-up courses of 300 instructors in two years.
+    courses = spark.range(3000).selectExpr("id as course_id", "id % 300 as instructors_id", "make_date(2019 + id % 2, 1, 1) as created_date")
+    stored = write_clustered(courses, "clustered", buckets=6)
+    assert stored.count() == 3000
+    assert len(stored.inputFiles()) <= 6 * 2
+
+
 def test_exported_reports_read_back_equal(spark, scratch_dir):
     refresh.build_clean_tables(spark, data_dir("sf0.001"), "exported")
     counts = {r.report_name: r.row_count for r in refresh.export(spark, scratch_dir, "exported").collect()}
