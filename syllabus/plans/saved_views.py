@@ -4,29 +4,41 @@ A catalog view is stored as SQL text, so that it outlasts the session and is
 worked out anew whenever it is read. The same text also runs over DataFrames, for
 reports that build on one of these analyses.
 
-A title can only contain a keyword whose first three characters (or all, if it is
-shorter) occur in the title. Titles are joined to keywords on these, which stays an
-equi-join whatever the length of the list; Spark broadcasts a short list by itself.
+Each title is searched for every keyword of a short list. A title can only contain a
+keyword whose first three characters (or all, if it is shorter) occur in the title. With a
+long list titles are joined to keywords on these, which stays an equi-join whatever the
+length of the list. A saved view gives the same rows either way: publish it again once a
+short list has become long.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.dates import stale_cutoff_date
+from ..operators.keywords import keyword_count_within
 from ..sources.catalog import qualified
 from ..vocab import FIRST_YEAR, LAST_YEAR
 
 UPDATED = "updated in the last 2 years"
 NOT_UPDATED = "not updated in the last 2 years"
 
-_MATCHES = """
+#: Up to this many keywords are a short list.
+SHORT_LIST = 1000
+
+_TITLES = """
 WITH titles AS (
     SELECT *, lower(translate(courses_title, 'İΣ', 'iσ')) AS title FROM {courses} WHERE courses_title IS NOT NULL
-), pieces AS (
+), wanted AS (
+    SELECT keyword, lower(translate(keyword, 'İΣ', 'iσ')) AS term FROM {keywords}
+)"""
+
+_MATCHES_OF_SHORT_LIST = _TITLES + """, matches AS (
+    SELECT /*+ BROADCAST(wanted) */ titles.*, keyword FROM titles JOIN wanted ON contains(title, term)
+)"""
+
+_MATCHES = _TITLES + """, pieces AS (
     SELECT *, explode(array_distinct(flatten(transform(sequence(0, 3), size ->
         transform(sequence(1, greatest(length(title) - size + 1, 1)), place -> substring(title, place, size)))))) AS piece
     FROM titles
-), wanted AS (
-    SELECT keyword, lower(translate(keyword, 'İΣ', 'iσ')) AS term FROM {keywords}
 ), matches AS (
     SELECT pieces.*, keyword FROM pieces JOIN wanted ON piece = substring(term, 1, 3) AND contains(title, term)
 )"""
@@ -65,14 +77,22 @@ WHERE (made - made_before) / made_before * 100 > 50 ORDER BY growth_rate DESC"""
 }
 
 
+def _text(name: str, keywords: DataFrame | None) -> str:
+    """The SQL of an analysis, with the way of matching that suits the number of keywords."""
+    if _MATCHES in VIEWS[name] and keyword_count_within(keywords, SHORT_LIST):
+        return VIEWS[name].replace(_MATCHES, _MATCHES_OF_SHORT_LIST)
+    return VIEWS[name]
+
+
 def analysis(name: str, as_of=None, days: int = 720, **tables: DataFrame) -> DataFrame:
     """The analysis ``name`` over DataFrames ``courses`` and ``instructors`` or ``keywords``."""
-    return tables["courses"].sparkSession.sql(VIEWS[name], stale_before=stale_cutoff_date(as_of, days).isoformat(), **tables)
+    return tables["courses"].sparkSession.sql(_text(name, tables.get("keywords")), stale_before=stale_cutoff_date(as_of, days).isoformat(), **tables)
 
 
 def save_view(spark: SparkSession, name: str, database: str) -> DataFrame:
     """Create or replace the catalog view ``name`` over the clean tables of ``database``, and read it."""
     tables = {table: qualified(database, table) for table in ("courses", "instructors", "keywords")}
-    text = VIEWS[name].format(stale_before=f"'{stale_cutoff_date().isoformat()}'", **tables)
+    keywords = spark.table(tables["keywords"]) if "{keywords}" in VIEWS[name] else None
+    text = _text(name, keywords).format(stale_before=f"'{stale_cutoff_date().isoformat()}'", **tables)
     spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, name)} AS {text}")
     return spark.table(qualified(database, name))

@@ -8,10 +8,10 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from syllabus import schemas
+from syllabus import jobs, schemas
 from syllabus.functions.means import exact_mean
 from syllabus.operators.keywords import match_keywords_broadcast, match_keywords_by_ngrams
-from syllabus.plans import refresh
+from syllabus.plans import refresh, saved_views
 from syllabus.plans.quality import data_quality_summary
 from syllabus.plans.saved_views import VIEWS
 from syllabus.sources.catalog import save_table, write_clustered
@@ -105,6 +105,17 @@ def test_views_follow_their_tables_in_every_session(spark):
     assert {(r.keyword, r.course_count) for r in other.table("viewed.popular_keywords").collect()} == {("bak", 2), ("", 2)}
 
 
+def test_short_and_long_keyword_lists_match_alike(spark, monkeypatch, capsys):
+    courses, _, keywords = jobs.clean_tables(spark, data_dir("sf0.001"))
+    short = saved_views.analysis("popular_keywords", courses=courses, keywords=keywords)
+    # A short list is searched for in each title, which is not cut to pieces.
+    short.explain()
+    assert "Generate" not in capsys.readouterr().out
+    monkeypatch.setattr(saved_views, "SHORT_LIST", 0)
+    long = saved_views.analysis("popular_keywords", courses=courses, keywords=keywords)
+    assert sorted(short.collect(), key=str) == sorted(long.collect(), key=str)
+
+
 def test_clustered_courses_have_few_files(spark):
     # Made-up courses of 300 instructors in two years.
     courses = spark.range(3000).selectExpr("id as course_id", "id % 300 as instructors_id", "make_date(2019 + id % 2, 1, 1) as created_date")
