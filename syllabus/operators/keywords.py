@@ -67,6 +67,16 @@ def match_keywords_by_ngrams(
     titles = _lowered_titles(courses, title_col)
     kws = _lowered_keywords(keywords).withColumn("_kw_len", F.length("_kw_lc"))
 
+    if keyword_count_within(keywords, broadcast_limit):
+        # One row for each keyword: probe it from each title in place, keeping the course's own columns.
+        own = F.explode(F.when(F.col("_kw_len") <= 2, F.array("_kw_lc")).otherwise(_ngrams("_kw_lc", 3))).alias("_gram")
+        kw_grams = kws.select("keyword", "_kw_lc", own)
+        shared = kw_grams.groupBy("_gram").agg(F.count("*").alias("_freq"))
+        probes = kw_grams.join(shared, "_gram").groupBy("keyword", "_kw_lc").agg(F.min_by("_gram", F.struct("_freq", "_gram")).alias("_gram"))
+        grams = F.array_union(F.array(F.lit("")), F.concat(*[_ngrams("_title_lc", n) for n in (1, 2, 3)]))
+        found = titles.select("*", F.explode(grams).alias("_gram")).join(F.broadcast(probes), "_gram")
+        return found.where(F.col("_title_lc").contains(F.col("_kw_lc"))).drop("_gram", "_title_lc", "_kw_lc")
+
     # Keywords of up to two characters: exact membership in the title's n-grams.
     # Every title contains the empty keyword.
     short_kws = kws.where(F.col("_kw_len") <= 2).select("keyword", F.col("_kw_lc").alias("_gram"))
@@ -85,18 +95,6 @@ def match_keywords_by_ngrams(
         .agg(F.min_by("_gram", F.struct("_freq", "_gram")).alias("_gram"))
     )
 
-    if keyword_count_within(keywords, broadcast_limit):
-        # Both keyword tables hold at most one row per keyword: probe them
-        # from each title row in place, keeping the course's own columns.
-        short_hits = titles.select("*", short_grams).join(F.broadcast(short_kws), "_gram")
-        long_hits = (
-            titles.select("*", F.explode(_ngrams("_title_lc", 3)).alias("_gram"))
-            .join(F.broadcast(rarest.select("_gram", "keyword", "_kw_lc")), "_gram")
-            .where(F.col("_title_lc").contains(F.col("_kw_lc")))
-            .drop("_kw_lc")
-        )
-        return short_hits.unionByName(long_hits).drop("_gram", "_title_lc")
-
     short_pairs = titles.select(id_col, short_grams).join(short_kws, "_gram").select(id_col, "keyword")
     candidates = title_tris.join(rarest, "_gram").select(id_col, "keyword", "_kw_lc")
     long_pairs = (

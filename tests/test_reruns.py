@@ -116,6 +116,18 @@ def test_short_and_long_keyword_lists_match_alike(spark, monkeypatch, capsys):
     assert sorted(short.collect(), key=str) == sorted(long.collect(), key=str)
 
 
+def test_keyword_pairs_take_one_pass_over_the_titles(spark, capsys):
+    courses, _, keywords = jobs.clean_tables(spark, data_dir("sf0.001"))
+    match_keywords_by_ngrams(courses, keywords).explain()
+    assert capsys.readouterr().out.count("FileScan parquet [course_id") == 1
+
+
+def test_quality_summary_groups_numbers_only(spark, capsys):
+    # Long texts would take many times the memory of their hashes.
+    data_quality_summary(read_listings(spark, data_dir("sf0.001"))).explain()
+    assert "hashpartitioning(slot" in capsys.readouterr().out
+
+
 def test_clustered_courses_have_few_files(spark):
     # Made-up courses of 300 instructors in two years.
     courses = spark.range(3000).selectExpr("id as course_id", "id % 300 as instructors_id", "make_date(2019 + id % 2, 1, 1) as created_date")
