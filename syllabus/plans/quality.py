@@ -12,40 +12,34 @@ def data_quality_summary(listings: DataFrame) -> DataFrame:
 
     The table is unpivoted into (column, value) pairs and counted per pair
     first; that partial aggregate removes repeats before the shuffle, and a
-    second aggregate per column yields the figures. Values are compared in
+    second aggregate per column yields the figures. A value is known by a
+    128-bit hash, so that long texts take no more memory than numbers. Values are compared in
     their string form, timestamps as microseconds, since local times repeat when
     clocks change. An empty table gives zeros.
     """
     string_cols = {f.name for f in listings.schema.fields if isinstance(f.dataType, StringType)}
     instants = {f.name for f in listings.schema.fields if isinstance(f.dataType, TimestampType)}
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("column_name"),
-                (F.unix_micros(name) if name in instants else F.col(name)).cast("string").alias("value"),
-                F.lit(name in string_cols).alias("is_text"),
-            )
-            for name in listings.columns
-        ]
-    )
-    per_value = (
-        listings.select(F.inline(pairs))
-        .groupBy("column_name", "value", "is_text")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    names = F.explode(F.array(*map(F.lit, listings.columns))).alias("column_name")
-    none_yet = listings.sparkSession.range(1).select(names, F.lit(None).cast("string").alias("value"), F.lit(False).alias("is_text"), F.lit(0).alias("_n"))
-    summary = per_value.unionByName(none_yet).groupBy("column_name").agg(
+
+    # Each column has three slots: for nulls, blank strings and other values.
+    def pair(place: int, name: str):
+        value = (F.unix_micros(name) if name in instants else F.col(name)).cast("string")
+        blank = F.coalesce(is_blank(value), F.lit(False)) if name in string_cols else F.lit(False)
+        slot = F.when(value.isNull(), 3 * place).when(blank, 3 * place + 1).otherwise(3 * place + 2).alias("slot")
+        return F.struct(slot, F.xxhash64(value).alias("hash_a"), F.xxhash64(F.lit(1), value).alias("hash_b"))
+
+    pairs = F.array(*[pair(place, name) for place, name in enumerate(listings.columns)])
+    per_value = listings.select(F.inline(pairs)).groupBy("slot", "hash_a", "hash_b").agg(F.count(F.lit(1)).alias("_n"))
+    none_yet = listings.sparkSession.range(len(listings.columns)).select((3 * F.col("id")).cast("int").alias("slot"), F.lit(0).alias("_n"))
+    kind = F.col("slot") % 3
+    summary = per_value.select("slot", "_n").unionByName(none_yet).groupBy(F.floor(F.col("slot") / 3).cast("int").alias("place")).agg(
         F.sum("_n").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).alias("null_count"),
-        F.coalesce(
-            F.sum(F.when(F.col("is_text") & F.col("value").isNotNull() & is_blank("value"), F.col("_n"))), F.lit(0)
-        ).alias("blank_count"),
-        F.count("value").alias("distinct_count"),
+        F.sum(F.when(kind == 0, F.col("_n")).otherwise(0)).alias("null_count"),
+        F.sum(F.when(kind == 1, F.col("_n")).otherwise(0)).alias("blank_count"),
+        F.count_if(kind != 0).alias("distinct_count"),
     )
-    order = F.array_position(F.array(*[F.lit(c) for c in listings.columns]), F.col("column_name"))
-    return summary.orderBy(order).select(
-        "column_name",
+    names = F.array(*map(F.lit, listings.columns))
+    return summary.orderBy("place").select(
+        F.get(names, F.col("place")).alias("column_name"),
         F.col("row_count").cast("long"),
         F.col("null_count").cast("long"),
         F.col("blank_count").cast("long"),
