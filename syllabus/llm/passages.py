@@ -30,12 +30,14 @@ from syllabus.session import checkpoint_root
 
 WINDOW_WORDS = 50
 SKETCH_ROWS = 2
-#: Cells of one sketch row are two to this power. What is broadcast has one bit
-#: for each cell, 16 MB in all, whatever the size of the corpus.
-SKETCH_BITS = 26
+#: Cells of one sketch row are two to a power from the first to the second number. What is
+#: broadcast has one bit for each cell: from 16 MB up to 256 MB.
+SKETCH_BITS = (26, 30)
+#: One anchor stands for about 13 words, so this leaves several cells for each.
+BYTES_PER_CELL = 16
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS, sketch_bits: int = SKETCH_BITS, others: Sequence[str] = ()) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS, sketch_bits: int | None = None, others: Sequence[str] = ()) -> DataFrame:
     """Cut each word that lies in a window also starting in a document with a smaller ``doc_id``.
 
     ``docs`` has ``doc_id`` and ``text``; of its other columns only ``others`` are kept.
@@ -43,12 +45,15 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS, sketch
     (before the cut), ``n_removed`` and ``others``, one row for each input row. Windows are judged on
     the input texts. A null text stays null and has no words. Rows without a
     ``doc_id`` stay unchanged and count for no other row; rows that share one
-    must be copies. An empty table gives an empty result.
+    must be copies. An empty table gives an empty result. The sketch grows with the
+    texts unless ``sketch_bits`` is given.
     """
     checkpoint_root(docs.sparkSession)
     limit_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"), F.struct(F.lit(0), *others).alias("others"))
     known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    if sketch_bits is None:
+        sketch_bits = _bits_for(known.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     repeated = _repeated_cells(known, length, sketch_bits)
     windows = known.mapInArrow(_suspect_windows(length, sketch_bits, repeated), "hash_a long, hash_b long, doc_id long, at int")
     first = windows.groupBy("hash_a", "hash_b").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("windows")).where("windows > 1")
@@ -65,6 +70,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS, sketch
     return left.select("doc_id", "text", "n_words", "n_removed", *[F.col("others").getField(name).alias(name) for name in others])
 
 
+def _bits_for(text_bytes: int) -> int:
+    """The size of a sketch that rules out about as many windows of a large corpus as of a small one."""
+    lowest, highest = SKETCH_BITS
+    return min(max((text_bytes // BYTES_PER_CELL).bit_length(), lowest), highest)
+
+
 def _changed_rows(ids: np.ndarray):
     """Rows whose ``doc_id`` may be in a hashed bitmap."""
     shared = SparkSession.getActiveSession().sparkContext.broadcast(ids)

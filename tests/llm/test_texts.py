@@ -16,7 +16,7 @@ from syllabus.llm.chats import format_chats
 from syllabus.llm.language import fit_languages, keep_known_languages, predict_languages
 from syllabus.llm.mixing import mix_sources, take_mix
 from syllabus.llm.packing import pack_documents, piece_lengths
-from syllabus.llm.passages import remove_repeated_passages
+from syllabus.llm.passages import _bits_for, remove_repeated_passages
 from syllabus.llm.similar import keep_one_of_each, similar_components
 from syllabus.llm.storage import limit_batches
 
@@ -187,3 +187,7 @@ def test_batches_are_limited_unless_the_session_says_otherwise(spark):
     limit_batches(spark)
     assert spark.conf.get(setting) == "1MB"
     spark.conf.unset(setting)
+
+
+def test_passage_sketch_grows_with_the_texts():
+    assert [_bits_for(size) for size in (0, 10**8, 6 * 10**9, 10**12)] == [26, 26, 29, 30]
