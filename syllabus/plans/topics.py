@@ -187,8 +187,10 @@ SELECT key_title, count(*) AS popular_title FROM (
 def keyword_year_growth(courses: DataFrame, keywords: DataFrame) -> DataFrame:
     """Year-over-year change of each keyword's course count (adjacent years only)."""
     pk = popular_keywords(courses, keywords).where(F.col("year").isNotNull())
-    prev = pk.select("keyword", (F.col("year") + 1).alias("year"), F.col("course_count").alias("previous_count"))
-    return pk.join(prev, ["keyword", "year"]).select(
+    # The frame holds the year before only.
+    before = Window.partitionBy("keyword").orderBy("year").rangeBetween(-1, -1)
+    compared = pk.withColumn("previous_count", F.max("course_count").over(before)).where(F.col("previous_count").isNotNull())
+    return compared.select(
         "keyword",
         "year",
         "course_count",
