@@ -19,11 +19,31 @@ MIN_GROUP = 30
 EFFECTS = ("category", "stars", "year", "instructors_id", "year", "instructors_id")
 
 
+#: Effects of up to this many groups are sent to every task, so that the courses stay where they are.
+FEW_GROUPS = 100_000
+
+
 def _median():
     """Exact median of values rounded to hundredths, so that a task holds few distinct ones of a group."""
     return F.median(F.round(F.col("reviews_log") - F.col("estimate"), 2))
 
 
+def _taught(rows: DataFrame, *names: str) -> DataFrame:
+    """Each course once for each model that learns from it, with that model's ``estimate``."""
+    rows = rows.where(F.col("reviews_log").isNotNull())
+    return rows.select(*names, "fold", "reviews_log", F.posexplode("estimates").alias("model", "estimate")).where("fold != model")
+
+
+def _add_effect(rows: DataFrame, name: str, min_group: int) -> DataFrame:
+    """``rows`` with the effect of their group by ``name`` added to each model's estimate."""
+    learned = _taught(rows.where(F.col(name).isNotNull()), name).groupBy(name, "model").agg(_median().alias("effect"), F.count("*").alias("size"))
+    effects = learned.where(F.col("size") >= min_group).groupBy(name).agg(F.map_from_entries(F.collect_list(F.struct("model", "effect"))).alias("effects")).checkpoint()
+    if effects.count() <= FEW_GROUPS:
+        effects = F.broadcast(effects)
+    added = F.transform("estimates", lambda estimate, model: estimate + F.coalesce(F.col("effects")[model], F.lit(0.0)))
+    return rows.join(effects, name, "left").withColumn("estimates", added).drop("effects").checkpoint()
+
+
 def expected_reviews(courses: DataFrame, offers: DataFrame, folds: int = FOLDS, min_group: int = MIN_GROUP) -> DataFrame:
     """``course_id``, ``num_reviews`` and ``expected_reviews`` (0 or more) of each course.
 
@@ -36,19 +56,18 @@ def expected_reviews(courses: DataFrame, offers: DataFrame, folds: int = FOLDS,
     rows = courses.join(known_categories(offers), "course_id", "left").select(
         "course_id", "num_reviews", "instructors_id", "category",
         F.round(F.col("rating") * 2).alias("stars"), F.year("created_date").alias("year"),
-        F.log1p(known.cast("double")).alias("reviews_log"), F.pmod(F.xxhash64("course_id"), F.lit(folds)).alias("fold"),
+        F.log1p(known.cast("double")).alias("reviews_log"), F.pmod(F.xxhash64("course_id"), F.lit(folds)).cast("int").alias("fold"),
     )
     # Each model sees all courses: it learns from those outside its fold and estimates the others.
-    rows = rows.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(folds - 1)))).withColumn("estimate", F.lit(0.0)).checkpoint()
-    teaches = (F.col("fold") != F.col("model")) & F.col("reviews_log").isNotNull()
-    middle = rows.where(teaches).groupBy("model").agg(_median().alias("effect"))
-    rows = rows.join(F.broadcast(middle), "model", "left").withColumn("estimate", F.col("effect")).drop("effect").checkpoint()
+    rows = rows.withColumn("estimates", F.array_repeat(F.lit(0.0), folds)).checkpoint()
+    middle = _taught(rows).groupBy("model").agg(_median().alias("effect"))
+    middle = middle.agg(F.map_from_entries(F.collect_list(F.struct("model", "effect"))).alias("effects"))
+    rows = rows.crossJoin(F.broadcast(middle)).withColumn("estimates", F.transform("estimates", lambda _, model: F.col("effects")[model])).drop("effects").checkpoint()
     for name in EFFECTS:
-        effects = rows.where(teaches & F.col(name).isNotNull()).groupBy("model", name).agg(_median().alias("effect"), F.count("*").alias("size"))
-        rows = rows.join(effects.where(F.col("size") >= min_group).drop("size"), ["model", name], "left")
-        rows = rows.withColumn("estimate", F.col("estimate") + F.coalesce("effect", F.lit(0.0))).drop("effect").checkpoint()
+        rows = _add_effect(rows, name, min_group)
     # The mean of all others, in whole numbers, where all of them are in the course's own fold.
     total = courses.agg(F.sum(known).alias("total"), F.count(known).alias("counted"))
     others = F.try_divide(F.col("total") - F.coalesce(known, F.lit(0)), F.col("counted") - F.when(known.isNotNull(), 1).otherwise(0))
+    rows = rows.withColumn("estimate", F.col("estimates")[F.col("fold")])
     estimate = F.coalesce(F.when(F.col("estimate") < 0, 0.0).otherwise(F.expm1("estimate")), others)
-    return rows.where(F.col("fold") == F.col("model")).crossJoin(F.broadcast(total)).select("course_id", "num_reviews", estimate.alias("expected_reviews"))
+    return rows.crossJoin(F.broadcast(total)).select("course_id", "num_reviews", estimate.alias("expected_reviews"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from syllabus import jobs, schemas
 from syllabus.operators.cleaning import clean_courses
+from syllabus.plans import expected
 from syllabus.plans.expected import expected_reviews
 from syllabus.sources.tables import read_listings, read_offers
 
@@ -61,3 +62,20 @@ def test_few_courses(spark, tables):
 
 def test_odd_tables(spark):
     assert jobs.expected_reviews(spark, data_dir("odd")).count() == clean_courses(read_listings(spark, data_dir("odd"))).count()
+
+
+def test_courses_are_not_multiplied(tables, monkeypatch):
+    """Each step keeps one row for each course, and gives the same whether or not its groups are few."""
+    found, steps = [], []
+    add_effect = expected._add_effect
+
+    def counted(rows, *args):
+        steps.append(rows.count())
+        return add_effect(rows, *args)
+
+    monkeypatch.setattr(expected, "_add_effect", counted)
+    for few in (expected.FEW_GROUPS, 0):
+        monkeypatch.setattr(expected, "FEW_GROUPS", few)
+        found.append({row.course_id: row.expected_reviews for row in expected_reviews(*tables).collect()})
+    assert found[0] == found[1]
+    assert set(steps) == {tables[0].count()}
