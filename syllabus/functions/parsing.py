@@ -8,39 +8,27 @@ so '4,5', '4.6 out of 5', 'n/a' and full-width digits never turn into numbers.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import col_of, simple_lower, strip_ws
+from .text import WHITESPACE_CLASS, col_of, simple_lower
 
-DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
-INTEGER_PATTERN = r"^[0-9]+\z"
+DECIMAL = r"([0-9]+(?:\.[0-9]+)?)"
+INTEGER = r"([0-9]+)"
 
 
-def parse_rating(c) -> Column:
-    """Rating text to a double: trimmed plain decimal, else NULL."""
-    t = strip_ws(col_of(c))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+def _number(c, pattern: str, number_type: str) -> Column:
+    """What the group of ``pattern`` matches, as a number; NULL without a match."""
+    return F.regexp_extract(col_of(c), pattern, 1).try_cast(number_type)
 
 
-def duration_token(c) -> Column:
-    """Text before the first space; NULL when the text has no space."""
-    c = col_of(c)
-    return F.when(F.instr(c, " ") > 0, F.substring_index(c, " ", 1))
+def parse_rating(c) -> Column:
+    """Rating text to a double: trimmed plain decimal, else NULL."""
+    return _number(c, rf"^{WHITESPACE_CLASS}*{DECIMAL}{WHITESPACE_CLASS}*\z", "double")
 
 
 def parse_duration_hours(c) -> Column:
     """Hours from texts such as '12.5 total hours'; NULL for other units."""
-    c = col_of(c)
-    token = duration_token(c)
-    return F.when(
-        simple_lower(c).contains("hour") & token.rlike(DECIMAL_PATTERN),
-        token.try_cast("double"),
-    )
+    return F.when(simple_lower(c).contains("hour"), _number(c, rf"^{DECIMAL} ", "double"))
 
 
 def parse_duration_questions(c) -> Column:
     """Question count from texts such as '120 questions'; NULL otherwise."""
-    c = col_of(c)
-    token = duration_token(c)
-    return F.when(
-        simple_lower(c).contains("question") & token.rlike(INTEGER_PATTERN),
-        token.try_cast("int"),
-    )
+    return F.when(simple_lower(c).contains("question"), _number(c, rf"^{INTEGER} ", "int"))

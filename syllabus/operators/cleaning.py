@@ -9,15 +9,20 @@ Parsing and column pruning happen before that shuffle so that only compact
 typed columns travel, never the long URLs.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import parse_duration_hours, parse_duration_questions, parse_rating
 from ..functions.text import WHITESPACE_CLASS, is_blank, simple_lower
 from ..schemas import COURSE_COLUMNS
+from ..session import checkpoint_root
 
 # Column whose ascending order decides which delivery of a course is "first".
 FIRST_DELIVERY = ("load_seq",)
+# Up to this many ids of unknown instructors are sent to every task.
+BROADCAST_UNKNOWN_LIMIT = 1_000_000
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
@@ -94,15 +99,18 @@ RULES = (
 )
 
 
-def listing_rule_checks(listings: DataFrame, instructors: DataFrame) -> DataFrame:
-    """Listings with a ``reasons`` array naming every broken data rule.
+def _broken_rules(listings: DataFrame, instructors: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """Listings with a helper column ``_unknown_id``, and for each data rule whether a listing breaks it.
 
-    Known instructor ids are attached with a left join; adaptive execution
-    broadcasts the id list when it is small and splits the hot academy key
-    when it is not.
+    Ids that no instructor has are found first, from the ids alone. They are few as a
+    rule and sent to every task then, so that the whole listings stay where they are.
     """
-    known = instructors.select(F.col("instructor_id").alias("_known_id")).distinct()
-    joined = listings.join(known, listings["instructors_id"] == known["_known_id"], "left")
+    checkpoint_root(listings.sparkSession)
+    known = instructors.select(F.col("instructor_id").alias("_unknown_id"))
+    unknown = listings.select(F.col("instructors_id").alias("_unknown_id")).dropna().distinct().join(known, "_unknown_id", "left_anti").checkpoint()
+    if unknown.count() <= BROADCAST_UNKNOWN_LIMIT:
+        unknown = F.broadcast(unknown)
+    joined = listings.join(unknown, listings["instructors_id"] == unknown["_unknown_id"], "left")
     rating = parse_rating("rating")
     hours = parse_duration_hours("duration")
     questions = parse_duration_questions("duration")
@@ -116,12 +124,9 @@ def listing_rule_checks(listings: DataFrame, instructors: DataFrame) -> DataFram
         "title_missing": F.col("courses_title").isNull() | is_blank("courses_title"),
         "dates_inverted": F.col("last_update_date") < F.col("created_date"),
         "instructor_missing": F.col("instructors_id").isNull(),
-        "instructor_unknown": F.col("instructors_id").isNotNull() & F.col("_known_id").isNull(),
+        "instructor_unknown": F.col("_unknown_id").isNotNull(),
     }
-    reasons = F.array_compact(
-        F.array(*[F.when(F.coalesce(checks[code], F.lit(False)), F.lit(code)) for code in RULES])
-    )
-    return joined.withColumn("reasons", reasons).drop("_known_id")
+    return joined, {code: F.coalesce(checks[code], F.lit(False)) for code in RULES}
 
 
 def validate_listings(listings: DataFrame, instructors: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -130,11 +135,13 @@ def validate_listings(listings: DataFrame, instructors: DataFrame) -> tuple[Data
     Quarantined rows carry load_seq, course_id and their sorted reasons, one
     row per distinct load_seq (verbatim copies collapse).
     """
-    checked = listing_rule_checks(listings, instructors)
-    passed = checked.where(F.size("reasons") == 0).drop("reasons")
+    checked, broken = _broken_rules(listings, instructors)
+    # One filter for each rule: all in one expression make code too large for the JVM to compile.
+    passed = reduce(lambda rows, code: rows.where(~broken[code]), RULES, checked).drop("_unknown_id")
+    reasons = F.array_compact(F.array(*[F.when(broken[code], F.lit(code)) for code in RULES]))
     failed = (
-        checked.where(F.size("reasons") > 0)
-        .select("load_seq", "course_id", "reasons")
+        checked.select("load_seq", "course_id", reasons.alias("reasons"))
+        .where(F.size("reasons") > 0)
         .dropDuplicates(["load_seq"])
     )
     return passed, failed

@@ -5,6 +5,7 @@ than an inferred one, and a file whose columns or types differ fails the job
 instead of being silently coerced.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ INSTRUCTORS = "instructor_profiles"
 KEYWORDS = "topic_keywords"
 OFFERS = "course_offers"
 
+#: Schemas of this many files are read at the same time.
+FILES_AT_ONCE = 16
+
 
 class SchemaMismatch(ValueError):
     """A raw file does not carry the declared columns and types."""
@@ -44,8 +48,10 @@ def read_declared(spark: SparkSession, path: str, schema: StructType, verify: bo
     file that lacks a column would pass and its values would become null.
     """
     if verify:
-        for file in map(unquote, spark.read.schema(schema).parquet(path).inputFiles()):
-            check_schema(spark.read.parquet(file).schema, schema, file)
+        files = list(map(unquote, spark.read.schema(schema).parquet(path).inputFiles()))
+        with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+            for file, found in zip(files, pool.map(lambda file: spark.read.parquet(file).schema, files)):
+                check_schema(found, schema, file)
     return spark.read.schema(schema).parquet(path)
 
 

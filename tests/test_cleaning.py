@@ -98,3 +98,20 @@ def test_validation_reasons(spark):
         2: ["instructor_unknown", "rating_out_of_range"],
     }
     assert [r.load_seq for r in passed.collect()] == [3]
+
+
+@pytest.mark.parametrize("limit", [cleaning.BROADCAST_UNKNOWN_LIMIT, 0])
+def test_validation_leaves_listings_in_place(spark, monkeypatch, capsys, limit):
+    """However many instructors there are, whole listings are only moved if very many ids are unknown."""
+    monkeypatch.setattr(cleaning, "BROADCAST_UNKNOWN_LIMIT", limit)
+    rows = [(i, "Ok", "4.5", 1, "3 total hours", None, None, instructor, "/c", dt.datetime(2023, 11, 1), i) for i, instructor in enumerate([7, 7, 99, None])]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        passed, failed = cleaning.validate_listings(spark.createDataFrame(rows, schemas.LISTINGS_RAW), spark.createDataFrame([(7, "A", None, None)], schemas.INSTRUCTORS_RAW))
+        assert sorted(row.load_seq for row in passed.collect()) == [0, 1]
+        assert {row.load_seq: row.reasons for row in failed.collect()} == {2: ["instructor_unknown"], 3: ["instructor_missing"]}
+        passed.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert ("Exchange hashpartitioning" in capsys.readouterr().out) == (limit == 0)
