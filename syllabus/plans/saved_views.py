@@ -24,9 +24,11 @@ NOT_UPDATED = "not updated in the last 2 years"
 #: Up to this many keywords are a short list.
 SHORT_LIST = 1000
 
+# Only text with more bytes than characters can hold a letter that needs translating.
 _TITLES = """
 WITH titles AS (
-    SELECT *, lower(translate(courses_title, 'İΣ', 'iσ')) AS title FROM {courses} WHERE courses_title IS NOT NULL
+    SELECT *, lower(CASE WHEN octet_length(courses_title) = char_length(courses_title) THEN courses_title
+        ELSE translate(courses_title, 'İΣ', 'iσ') END) AS title FROM {courses} WHERE courses_title IS NOT NULL
 ), wanted AS (
     SELECT keyword, lower(translate(keyword, 'İΣ', 'iσ')) AS term FROM {keywords}
 )"""
