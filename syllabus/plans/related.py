@@ -20,6 +20,8 @@ from .duplicates import normalized_titles
 KEY_WORDS = 10
 #: First, only sets with this share of a title's weight are looked at.
 MAIN_SHARE = 0.6
+#: Rounding of a sum of weights must never drop a set.
+SLACK = 1e-9
 
 
 def related_courses(courses: DataFrame, count: int = 5, key_words: int = KEY_WORDS) -> DataFrame:
@@ -38,10 +40,10 @@ def related_courses(courses: DataFrame, count: int = 5, key_words: int = KEY_WOR
     groups = first.groupBy("words").agg(F.min("course_id").alias("title_id"), F.collect_list("course_id").alias("members")).checkpoint()
     weighed = _weigh(titles, groups).checkpoint()
 
-    near = _most_alike(weighed, weighed, MAIN_SHARE, count, key_words).checkpoint()
+    near = _most_alike(weighed.withColumn("wanted", F.lit(True)), MAIN_SHARE, count, key_words).checkpoint()
     settled = near.groupBy("title_id").count().where(F.col("count") == count)
-    rest = weighed.join(settled, "title_id", "left_anti")
-    near = near.join(settled, "title_id", "left_semi").unionByName(_most_alike(rest, weighed, 0.0, count, key_words))
+    rest = weighed.join(settled, "title_id", "left").withColumn("wanted", F.col("count").isNull()).drop("count")
+    near = near.join(settled, "title_id", "left_semi").unionByName(_most_alike(rest, 0.0, count, key_words))
 
     a, b = weighed.select("title_id", "words", "weight"), weighed.select(F.col("title_id").alias("other_id"), F.col("words").alias("other_words"), F.col("weight").alias("other_weight"))
     shared = _sum(F.array_intersect("words", "other_words"))
@@ -72,27 +74,46 @@ def _weigh(titles: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _word_sets(titles: DataFrame, share: float, key_words: int) -> DataFrame:
-    """One row for each set of words in a part of a title that has ``share`` of its weight: the set's hash and weight."""
-    empty = F.array(F.struct(F.lit(0).cast("long").alias("hash"), F.lit(0.0).alias("weight")))
+    """One row for each set of words in a part of a title that has ``share`` of its weight: the set's hash and weight.
+
+    A title has many more sets than words. So it is sent to each of its words (``first``) with
+    the lighter ones of its part, and the sets whose heaviest word that is are made there.
+    """
 
     def with_and_without(sets: Column, word: Column) -> Column:
-        added = F.transform(sets, lambda s: F.struct(s["hash"].bitwiseXOR(F.xxhash64(word["word"])).alias("hash"), (s["weight"] + word["weight"]).alias("weight")))
+        added = F.transform(sets, lambda s: F.struct(s["hash"].bitwiseXOR(word["hash"]).alias("hash"), (s["weight"] + word["weight"]).alias("weight")))
         return F.concat(sets, added)
 
-    starts = F.sequence(F.lit(1), F.size("words"), F.lit(key_words))
-    sets = F.transform(starts, lambda start: F.aggregate(F.slice("words", start, key_words), empty, with_and_without))
-    enough = F.filter(F.flatten(sets), lambda s: (s["weight"] > 0) & (s["weight"] >= share * F.col("weight")))
-    return titles.select("title_id", "weight", F.explode(enough).alias("set")).select("title_id", "weight", F.col("set.hash").alias("hash"), F.col("set.weight").alias("shared"))
-
-
-def _most_alike(titles: DataFrame, others: DataFrame, share: float, count: int, key_words: int) -> DataFrame:
-    """``title_id`` and ``other_id`` of the most alike titles, if their similarity is ``share`` or more."""
-    lightest = Window.partitionBy("hash").orderBy("weight", "title_id")
-    holders = _word_sets(others, share, key_words).withColumn("place", F.row_number().over(lightest)).where(F.col("place") <= count + 1)
-    holders = holders.select("hash", F.col("title_id").alias("other_id"), F.col("weight").alias("other_weight"))
-    pairs = _word_sets(titles, share, key_words).join(holders, "hash").where("title_id != other_id")
-    similarity = F.col("shared") / (F.col("weight") + F.col("other_weight") - F.col("shared"))
-    best = pairs.select("title_id", "other_id", similarity.alias("similarity")).where(F.col("similarity") >= share)
-    best = best.groupBy("title_id", "other_id").agg(F.max("similarity").alias("similarity"))
-    place = F.row_number().over(Window.partitionBy("title_id").orderBy(F.desc("similarity"), "other_id"))
-    return best.withColumn("place", place).where(F.col("place") <= count).select("title_id", "other_id")
+    def enough(weight: Column) -> Column:
+        return (weight > 0) & (weight >= share * F.col("weight"))
+
+    hashed = F.transform("words", lambda word: F.struct(F.xxhash64(word["word"]).alias("hash"), word["weight"].alias("weight")))
+    parts = F.transform("words", lambda word, i: F.slice("words", i + 1, key_words - i % key_words))
+    words = titles.withColumn("words", hashed).select("title_id", "weight", "wanted", F.explode(parts).alias("part")).where(enough(_sum(F.col("part")) * (1 + SLACK)))
+    # A fixed number of partitions: few bytes arrive there, but many sets are made of them.
+    partitions = int(titles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = words.withColumn("first", F.col("part")[0]["hash"]).repartition(partitions, "first")
+    sets = F.aggregate(F.slice("part", 2, key_words), F.slice("part", 1, 1), with_and_without)
+    sets = words.select("first", "title_id", "weight", "wanted", F.explode(F.filter(sets, lambda s: enough(s["weight"]))).alias("set"))
+    return sets.select("first", "title_id", "weight", "wanted", F.col("set.hash").alias("hash"), F.col("set.weight").alias("shared"))
+
+
+def _most_alike(titles: DataFrame, share: float, count: int, key_words: int) -> DataFrame:
+    """``title_id`` and ``other_id`` of the titles most alike to each ``wanted`` one, if their similarity is ``share`` or more."""
+    holders = Window.partitionBy("first", "hash").orderBy("weight", "title_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    holder = F.struct(F.col("title_id").alias("id"), F.col("weight").alias("weight"))
+    lightest = F.array(*[F.nth_value(holder, place).over(holders) for place in range(1, count + 2)])
+    pairs = _word_sets(titles, share, key_words).withColumn("lightest", lightest).where("wanted")
+    pairs = pairs.select("first", "title_id", "weight", "shared", F.explode("lightest").alias("other")).where("title_id != other.id")
+    similarity = F.col("shared") / (F.col("weight") + F.col("other.weight") - F.col("shared"))
+    pairs = pairs.select("first", "title_id", F.col("other.id").alias("other_id"), similarity.alias("similarity")).where(F.col("similarity") >= share)
+    # The best by each word are picked where they were found; only these are compared with those by other words.
+    best = _best(pairs, ["first", "title_id"], count).select("title_id", "other_id", "similarity").repartition("title_id")
+    return _best(best, ["title_id"], count).select("title_id", "other_id")
+
+
+def _best(pairs: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """The ``count`` most similar others for each of ``keys``, each once."""
+    best = pairs.groupBy(*keys, "other_id").agg(F.max("similarity").alias("similarity"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("similarity"), "other_id"))
+    return best.withColumn("place", place).where(F.col("place") <= count).drop("place")

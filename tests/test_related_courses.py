@@ -66,6 +66,12 @@ def test_long_titles(spark):
     assert found[0][0].related_id == 1 and found[3][0].related_id == 4
 
 
+def test_titles_are_sent_not_their_sets(spark):
+    """A title has many more sets of words than words, so sets are made where they are compared."""
+    plan = related_courses(made_up(spark, ["sql for all", "sql for some", "go fast"]))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(first#" in plan and "hashpartitioning(hash#" not in plan
+
+
 def test_job(spark):
     rows = jobs.related_courses(spark, data_dir("sf0.001"))
     assert rows.dtypes == [("course_id", "bigint"), ("rank", "int"), ("related_id", "bigint"), ("similarity", "double")]
