@@ -42,6 +42,12 @@ def simple_lower(c) -> Column:
     return F.lower(F.translate(col_of(c), _FULL_MAPPING_FROM, _SIMPLE_MAPPING_TO))
 
 
+def lower_title(c) -> Column:
+    """``simple_lower`` for mostly ASCII text: only text with longer characters is translated."""
+    ascii_only = F.octet_length(col_of(c)) == F.char_length(col_of(c))
+    return F.lower(F.when(ascii_only, col_of(c)).otherwise(F.translate(col_of(c), _FULL_MAPPING_FROM, _SIMPLE_MAPPING_TO)))
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space (Unicode aware)."""
     return F.regexp_replace(

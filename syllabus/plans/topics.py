@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.means import exact_mean
-from ..functions.text import simple_lower, space_tokens
+from ..functions.search import count_terms_by_group
+from ..functions.text import lower_title, simple_lower, space_tokens
 from ..operators.cleaning import CLEAN_TABLES_SQL
 from ..operators.keywords import (
     BROADCAST_KEYWORD_LIMIT,
@@ -23,7 +24,7 @@ from ..operators.keywords import (
 from ..vocab import ROLES
 from .courses import TITLE_WORDS_SQL_CTE, word_counts
 from .ordering import asc, desc
-from .saved_views import analysis
+from .saved_views import SHORT_LIST, analysis
 
 # DuckDB form of the matching rule, shared by the reference queries below.
 _MATCH_SQL = "contains(lower(C.courses_title), lower(K.keyword))"
@@ -32,9 +33,27 @@ M AS (SELECT C.*, K.keyword FROM C JOIN K ON {_MATCH_SQL} WHERE C.courses_title
 """
 
 
-def popular_keywords(courses: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Matching courses per creation year and keyword, latest year first."""
-    return analysis("popular_keywords", courses=courses, keywords=keywords)
+def popular_keywords(courses: DataFrame, keywords: DataFrame, totals: bool = False, short_list: int = SHORT_LIST) -> DataFrame:
+    """Matching courses per creation year and keyword, latest year first.
+
+    With ``totals`` each year also has a row without a keyword that counts all its courses.
+    A short list of keywords is searched for in whole batches of titles, which are counted
+    on the spot, so that the courses are cleaned and read once for all these rows.
+    """
+    created = F.year("created_date").alias("year")
+    wanted = keywords.select("keyword", simple_lower("keyword").alias("term")).where(F.col("term").isNotNull())
+    listed = wanted.limit(short_list + 1).collect()
+    if len(listed) > short_list:
+        counts = analysis("popular_keywords", courses=courses, keywords=keywords)
+        if totals:
+            every = courses.groupBy(created).agg(F.count(F.lit(1)).alias("course_count"))
+            counts = counts.unionByName(every.withColumn("keyword", F.lit(None).cast("string")))
+        return counts.orderBy(desc("year"))
+    count = count_terms_by_group([k.keyword for k in listed], [k.term.encode() for k in listed])
+    titles = courses.select(created, lower_title("courses_title"))
+    found = titles.mapInArrow(count, "group int, name string, count long")
+    counts = found.groupBy(F.col("group").alias("year"), F.col("name").alias("keyword")).agg(F.sum("count").alias("course_count"))
+    return (counts if totals else counts.where(F.col("keyword").isNotNull())).orderBy(desc("year"))
 
 
 POPULAR_KEYWORDS_SQL = CLEAN_TABLES_SQL + MATCHES_SQL_CTE + """
@@ -302,13 +321,9 @@ SELECT keyword, CAST(rank AS INTEGER) AS rank, course_id, courses_title, num_rev
 
 def keyword_share_by_year(courses: DataFrame, keywords: DataFrame) -> DataFrame:
     """Share of each year's new courses matching each keyword."""
-    pk = popular_keywords(courses, keywords).where(F.col("year").isNotNull())
-    per_year = (
-        courses.where(F.col("created_date").isNotNull())
-        .groupBy(F.year("created_date").alias("year"))
-        .agg(F.count(F.lit(1)).alias("year_courses"))
-    )
-    return pk.join(per_year, "year").select(
+    counts = popular_keywords(courses, keywords, totals=True).where(F.col("year").isNotNull())
+    total = F.max(F.when(F.col("keyword").isNull(), F.col("course_count"))).over(Window.partitionBy("year"))
+    return counts.withColumn("year_courses", total).where(F.col("keyword").isNotNull()).select(
         "year",
         "keyword",
         "course_count",
